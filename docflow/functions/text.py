@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Java regex for outer white space in the Unicode sense.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
@@ -45,7 +46,7 @@ def normalize_tag_text(s: str | None) -> str | None:
     return t or None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalize_tag(tags: pd.Series) -> pd.Series:
     """Vectorized tag normalization (see ``normalize_tag_text``)."""
     return tags.map(normalize_tag_text, na_action="ignore")
