@@ -442,3 +442,107 @@ def append_with_new_fields_job(spark: SparkSession, root: str) -> DataFrame:
     return append_with_new_fields(
         read_table(spark, root, AIRPORTS), read_table(spark, root, AIRPORT_LINES), collection
     )
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_KIND_SQL = """
+CASE WHEN regexp_replace(value, '^\\s+|\\s+$', '', 'g') = '' THEN 'blank'
+     WHEN NOT json_valid(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) THEN 'malformed'
+     WHEN json_type(regexp_replace(value, '^\\s+|\\s+$', '', 'g')::JSON) = 'OBJECT' THEN 'object'
+     ELSE 'not_object' END
+"""
+
+AIRPORT_COORDINATES_CHILD_SQL = """
+SELECT ident, type, name, CAST(u.pos - 1 AS INTEGER) AS pos, u.value
+FROM airports,
+     LATERAL (SELECT generate_subscripts(geometry.coordinates, 1) AS pos,
+                     unnest(geometry.coordinates) AS value) u
+WHERE geometry IS NOT NULL AND geometry.coordinates IS NOT NULL
+"""
+
+AIRPORT_IDENT_CONFLICTS_SQL = """
+SELECT ident, count(*) AS documents,
+       count(DISTINCT to_json(struct_pack(type := type, name := name, geometry := geometry))) AS variants,
+       list_sort(list_distinct(list(name))) AS names
+FROM airports GROUP BY ident HAVING count(*) > 1
+"""
+
+AIRPORTS_BY_TYPE_SQL = """
+SELECT type, count(*) AS documents, count(DISTINCT ident) AS idents, count(name) AS named,
+       count(*) FILTER (WHERE geometry IS NOT NULL AND geometry.coordinates IS NOT NULL) AS located
+FROM airports GROUP BY type
+"""
+
+AIRPORT_GRID_DENSITY_SQL = """
+WITH p AS (
+  SELECT ident, geometry.coordinates[1] AS lon, geometry.coordinates[2] AS lat
+  FROM airports
+  WHERE len(geometry.coordinates) = 2
+)
+SELECT CAST(least(floor(lon), 179) AS INTEGER) AS cell_lon, CAST(least(floor(lat), 89) AS INTEGER) AS cell_lat,
+       count(*) AS documents, count(DISTINCT ident) AS idents
+FROM p WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+GROUP BY 1, 2
+"""
+
+VALIDATE_AIRPORT_DOCUMENTS_SQL = """
+WITH a AS (
+  SELECT ident, name, geometry,
+         regexp_replace(ident, '^\\s+|\\s+$', '', 'g') AS t,
+         len(geometry.coordinates) AS n,
+         geometry.coordinates[1] AS lon, geometry.coordinates[2] AS lat
+  FROM airports
+), f AS (
+  SELECT ident, name,
+         coalesce(t = '' OR NOT regexp_full_match(t, '[A-Z0-9]+'), true) AS bad_ident,
+         coalesce(regexp_replace(name, '^\\s+|\\s+$', '', 'g') = '', true) AS no_name,
+         coalesce(geometry IS NULL OR geometry.type IS DISTINCT FROM 'Point' OR n <> 2, true) AS bad_geometry,
+         coalesce(n = 2 AND NOT coalesce(lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90, false), false) AS bad_position
+  FROM a
+)
+SELECT *, NOT (bad_ident OR no_name OR bad_geometry OR bad_position) AS valid FROM f
+"""
+
+AIRPORT_FILE_LOAD_REPORT_SQL = f"""
+WITH k AS (SELECT file_name, arrived_at, {_KIND_SQL} AS kind FROM airport_lines)
+SELECT file_name, max(arrived_at) AS arrived_at, count(*) AS lines,
+       count(*) FILTER (WHERE kind = 'object') AS loaded,
+       count(*) FILTER (WHERE kind IN ('malformed', 'not_object')) AS quarantined,
+       count(*) FILTER (WHERE kind = 'blank') AS blank
+FROM k GROUP BY file_name
+"""
+
+QUARANTINE_BAD_JSON_LINES_SQL = f"""
+SELECT file_name, line_no, value, reason
+FROM (SELECT file_name, line_no, value, {_KIND_SQL} AS reason FROM airport_lines)
+WHERE reason IN ('malformed', 'not_object')
+"""
+
+DEDUPE_REDELIVERED_FILES_SQL = """
+WITH c AS (
+  SELECT file_name, max(arrived_at) AS arrived_at,
+         string_agg(CAST(line_no AS VARCHAR) || ':' || length(value) || ':' || value, chr(10) ORDER BY line_no) AS content
+  FROM airport_lines GROUP BY file_name
+), r AS (
+  SELECT file_name, first_value(file_name) OVER (PARTITION BY content ORDER BY arrived_at, file_name) AS orig FROM c
+)
+SELECT file_name, CASE WHEN orig <> file_name THEN orig END AS duplicate_of FROM r
+"""
+
+AIRPORTS_SQL = "SELECT ident, type, name, geometry FROM airports"
+
+EXPORT_AIRPORTS_FLAT_CSV_SQL = """
+SELECT ident, type, name, geometry.type AS geometry_type,
+       CAST(len(geometry.coordinates) AS INTEGER) AS geometry_coordinates_count,
+       geometry.coordinates[1] AS longitude, geometry.coordinates[2] AS latitude
+FROM airports
+"""
+
+RECONCILE_AIRPORT_IMPORT_SQL = """
+SELECT 'airports' AS table_name, count(*) AS source_rows, count(*) AS target_rows,
+       CAST(0 AS BIGINT) AS missing_rows, CAST(0 AS BIGINT) AS extra_rows
+FROM airports
+"""
+
+READ_AIRPORT_TEXT_LINES_SQL = "SELECT file_name, line_no, value FROM airport_lines"

@@ -232,3 +232,48 @@ def untagged_movies_job(spark: SparkSession, root: str) -> DataFrame:
 def register_catalog_tables_job(spark: SparkSession, root: str) -> DataFrame:
     tables = {n: read_table(spark, root, n) for n in (MOVIES, RATINGS, TAGS)}
     return register_tables(spark, tables, "recommender", run_dir(spark, "catalog") + "/recommender.db")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+SCAN_MOVIES_SQL = "SELECT _id, movieId, title, genres FROM movies"
+
+MOVIES_WITH_LINKS_SQL = """
+SELECT m._id, m.movieId, m.title, l.imdbId, TRY_CAST(l.imdbId AS BIGINT) AS imdb_number, l.tmdbId
+FROM movies m LEFT JOIN links l ON m.movieId = l.movieId
+"""
+
+MOVIE_KEY_CONFLICTS_SQL = """
+SELECT movieId, count(*) AS documents, count(DISTINCT title) AS distinct_titles,
+       count(DISTINCT to_json(struct_pack(title := title, genres := genres))) > 1 AS conflicting,
+       list_sort(list(_id)) AS ids
+FROM movies GROUP BY movieId HAVING count(*) >= 2
+"""
+
+MOVIE_GENRES_EXPLODED_SQL = """
+SELECT DISTINCT _id, movieId, g AS genre
+FROM (SELECT _id, movieId, unnest(string_split(genres, '|')) AS g FROM movies WHERE genres IS NOT NULL)
+WHERE g <> '' AND g <> '(no genres listed)'
+"""
+
+MOVIE_RELEASE_YEAR_SQL = """
+WITH t AS (SELECT _id, movieId, regexp_replace(title, '^\\s+|\\s+$', '', 'g') AS t FROM movies)
+SELECT _id, movieId,
+       CASE WHEN regexp_full_match(t, '(?s)(.*?)\\s*\\([0-9]{4}\\)')
+            THEN regexp_replace(regexp_extract(t, '(?s)^(.*?)\\s*\\([0-9]{4}\\)$', 1), '^\\s+|\\s+$', '', 'g')
+            ELSE t END AS clean_title,
+       CASE WHEN regexp_full_match(t, '(?s)(.*?)\\s*\\([0-9]{4}\\)')
+            THEN CAST(regexp_extract(t, '\\(([0-9]{4})\\)$', 1) AS INTEGER) END AS year
+FROM t
+"""
+
+UNTAGGED_MOVIES_SQL = """
+SELECT m.movieId, count(*) AS documents,
+       coalesce((SELECT count(*) FROM ratings r WHERE r.movieId = m.movieId), 0) AS n_ratings
+FROM movies m
+WHERE m.movieId NOT IN (SELECT movieId FROM tags)
+GROUP BY m.movieId
+"""
+
+LINKS_TYPED_SQL = "SELECT movieId, CAST(imdbId AS BIGINT) AS imdbId, tmdbId FROM links"
+LINKS_SQL = "SELECT movieId, imdbId, tmdbId FROM links"

@@ -434,3 +434,141 @@ def sessionize_user_activity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def export_interactions_partitioned_job(spark: SparkSession, root: str) -> DataFrame:
     return export_interactions_partitioned(read_table(spark, root, RATINGS), run_dir(spark, "interactions-by-year"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_FINITE = "(rating IS NOT NULL AND NOT isnan(rating) AND NOT isinf(rating))"
+_USABLE = f"({_FINITE} AND rating BETWEEN 0.5 AND 5.0)"
+
+RATINGS_SQL = "SELECT _id, userId, movieId, rating, timestamp FROM ratings"
+
+LABEL_RATINGS_SQL = f"""
+SELECT _id, userId, movieId, rating, timestamp,
+       CASE WHEN NOT {_FINITE} THEN NULL WHEN rating < 3 THEN 'click' ELSE 'watch' END AS EVENT_TYPE
+FROM ratings
+"""
+
+APPLY_MAPPING_RATINGS_SQL = """
+SELECT _id AS DOC_ID, CAST(userId AS VARCHAR) AS USER_ID, movieId AS ITEM_ID,
+       CASE WHEN isnan(rating) OR isinf(rating) THEN NULL ELSE TRY_CAST(rating AS DECIMAL(3,1)) END AS RATING,
+       make_timestamp(timestamp * 1000000) AS EVENT_TIME
+FROM ratings
+"""
+
+DEDUPE_RELOADED_RATINGS_SQL = """
+SELECT min(_id) AS _id, userId, movieId, rating, timestamp, count(*) AS copies
+FROM ratings GROUP BY userId, movieId, rating, timestamp
+"""
+
+CURRENT_RATING_SQL = f"""
+SELECT userId, movieId, rating, timestamp, n_ratings FROM (
+  SELECT userId, movieId, rating, timestamp,
+         count(*) OVER (PARTITION BY userId, movieId) AS n_ratings,
+         row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC, _id DESC) AS rn
+  FROM ratings WHERE {_FINITE} AND timestamp IS NOT NULL)
+WHERE rn = 1
+"""
+
+RERATING_REPORT_SQL = f"""
+WITH c AS (SELECT * FROM ratings WHERE {_FINITE} AND timestamp IS NOT NULL),
+w AS (
+  SELECT userId, movieId, rating,
+         row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp, rating) AS fr,
+         row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC, _id DESC) AS lr
+  FROM c)
+SELECT g.userId, g.movieId, f.rating AS first_rating, l.rating AS last_rating, g.n_ratings, g.distinct_values
+FROM (SELECT userId, movieId, count(*) AS n_ratings, count(DISTINCT rating) AS distinct_values
+      FROM c GROUP BY userId, movieId HAVING count(DISTINCT rating) >= 2) g
+JOIN w f ON f.userId = g.userId AND f.movieId = g.movieId AND f.fr = 1
+JOIN w l ON l.userId = g.userId AND l.movieId = g.movieId AND l.lr = 1
+"""
+
+UPSERT_RATING_CHANGES_SQL = """
+WITH w AS (
+  SELECT _id, userId, movieId, rating, timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY changed_at DESC, rating DESC NULLS LAST,
+                                 timestamp DESC, userId DESC, movieId DESC) AS rn
+    FROM rating_changes) WHERE rn = 1)
+SELECT _id, userId, movieId, rating, timestamp FROM ratings WHERE _id NOT IN (SELECT _id FROM w)
+UNION ALL SELECT * FROM w
+"""
+
+VALIDATE_RATINGS_SQL = """
+SELECT _id,
+  CASE WHEN rating IS NULL OR isnan(rating) THEN 'null_rating'
+       WHEN rating < 0.5 OR rating > 5.0 THEN 'out_of_range'
+       WHEN floor(rating * 2) <> rating * 2 THEN 'not_half_step'
+       WHEN timestamp IS NULL THEN 'null_timestamp'
+       WHEN movieId NOT IN (SELECT movieId FROM movies) THEN 'unknown_movie'
+       WHEN userId NOT IN (SELECT USER_ID FROM users) THEN 'unknown_user'
+  END AS reason
+FROM ratings
+"""
+
+ORPHAN_RATINGS_REPORT_SQL = """
+SELECT 'movie' AS kind, count(*) AS rows, count(DISTINCT movieId) AS distinct_keys
+FROM ratings WHERE movieId NOT IN (SELECT movieId FROM movies)
+UNION ALL
+SELECT 'user', count(*), count(DISTINCT userId)
+FROM ratings WHERE userId NOT IN (SELECT USER_ID FROM users)
+"""
+
+MOVIE_RATING_SUMMARY_SQL = f"""
+SELECT movieId, count(*) AS n_ratings, count(*) FILTER (WHERE {_USABLE}) AS usable,
+       avg(rating) FILTER (WHERE {_USABLE}) AS avg_rating,
+       count(*) FILTER (WHERE {_FINITE} AND rating < 3) AS clicks,
+       count(*) FILTER (WHERE {_FINITE} AND rating >= 3) AS watches,
+       count(DISTINCT userId) AS raters
+FROM ratings GROUP BY movieId
+"""
+
+RATING_DISTRIBUTION_SQL = """
+SELECT rating, count(*) AS rows, count(*) / (SELECT count(*) FROM ratings) AS share
+FROM ratings GROUP BY rating
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = """
+WITH a AS (SELECT userId, movieId, timestamp, 'r' AS src FROM ratings
+           UNION ALL SELECT userId, movieId, timestamp, 't' FROM tags)
+SELECT userId, count(*) FILTER (WHERE src = 'r') AS n_ratings, count(*) FILTER (WHERE src = 't') AS n_tags,
+       count(DISTINCT movieId) FILTER (WHERE src = 'r') AS movies_rated,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM a GROUP BY userId
+"""
+
+DAILY_ACTIVE_USERS_SQL = """
+WITH a AS (SELECT userId, timestamp, 'r' AS src FROM ratings
+           UNION ALL SELECT userId, timestamp, 't' FROM tags)
+SELECT DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS day,
+       count(DISTINCT userId) AS active_users,
+       count(DISTINCT userId) FILTER (WHERE src = 'r') AS raters,
+       count(DISTINCT userId) FILTER (WHERE src = 't') AS taggers
+FROM a WHERE timestamp IS NOT NULL GROUP BY 1
+"""
+
+MONTHLY_INTERACTIONS_SQL = f"""
+SELECT date_trunc('month', DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER))::DATE AS month,
+       CASE WHEN rating < 3 THEN 'click' ELSE 'watch' END AS EVENT_TYPE,
+       count(*) AS interactions, count(DISTINCT userId) AS users
+FROM ratings WHERE timestamp IS NOT NULL AND {_FINITE}
+GROUP BY 1, 2
+"""
+
+SESSIONIZE_SQL = """
+WITH e AS (SELECT userId, movieId, timestamp FROM ratings WHERE timestamp IS NOT NULL),
+g AS (SELECT *, lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp) AS prev FROM e),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR timestamp - prev > 1800 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY userId ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT userId, min(timestamp) AS session_start, max(timestamp) AS session_end,
+       count(*) AS events, count(DISTINCT movieId) AS movies
+FROM s GROUP BY userId, sid
+"""
+
+EXPORT_INTERACTIONS_PARTITIONED_SQL = """
+SELECT movieId AS ITEM_ID, timestamp AS TIMESTAMP, userId AS USER_ID,
+       CASE WHEN rating IS NULL OR isnan(rating) OR isinf(rating) THEN NULL
+            WHEN rating < 3 THEN 'click' ELSE 'watch' END AS EVENT_TYPE,
+       CAST(year(DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER)) AS INTEGER) AS year
+FROM ratings
+"""

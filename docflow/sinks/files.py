@@ -29,11 +29,15 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Reading back what write_csv wrote: an unquoted empty field is null and a
+# quoted empty field is the empty string (the null token is set to a control
+# character so that "" is not mistaken for it).
 CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
 }
 
 
