@@ -63,20 +63,21 @@ FROM users
 """
 
 
-def interactions(ratings: DataFrame, strict: bool = False) -> DataFrame:
+def interactions(ratings: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Label every rating as a click or a watch and shape it for the recommender.
 
     The steps follow the recommender job: rename the three fields, add
     ``EVENT_TYPE`` from the rating, drop the document id and the rating, and
     fix the column order. Catalyst folds them into one projection.
+    ``keep`` names input columns to carry in front (such as ``_id``).
     """
     df = rename_fields(
         ratings,
         [("movieId", "ITEM_ID"), ("timestamp", "TIMESTAMP"), ("userId", "USER_ID")],
     )
     df = add_field(df, "EVENT_TYPE", event_label("rating", strict=strict))
-    df = drop_fields(df, ["_id", "rating"])
-    return select_fields(df, INTERACTION_COLUMNS)
+    df = drop_fields(df, [c for c in ("_id", "rating") if c not in keep])
+    return select_fields(df, [*keep, *INTERACTION_COLUMNS])
 
 
 def count_invalid_ratings(ratings: DataFrame) -> int:
