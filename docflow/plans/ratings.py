@@ -287,11 +287,16 @@ def daily_active_users(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(ratings: DataFrame, tags: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct active users per day (one pass, no shuffle of users)."""
+def approx_daily_active_users(ratings: DataFrame, tags: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of distinct active users per day.
+
+    Each task builds one sketch per day and only sketches are shuffled, so
+    the cost does not grow with the number of distinct users; with lg_k = 14
+    the relative standard error is below 1%.
+    """
     act = _activity(ratings, tags).where(F.col("timestamp").isNotNull())
     return act.groupBy(utc_date_of_epoch("timestamp").alias("day")).agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("est_active_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_k)).cast("double").alias("est_active_users")
     )
 
 
