@@ -71,7 +71,7 @@ def event_label(
     if strict:
         return F.when(
             ~is_finite(c),
-            F.raise_error(F.concat(F.lit("invalid rating: "), c.cast("string"))),
+            F.raise_error(F.concat(F.lit("invalid rating: "), F.coalesce(c.cast("string"), F.lit("null")))),
         ).otherwise(labelled)
     return F.when(is_finite(c), labelled)
 
