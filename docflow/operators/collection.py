@@ -182,17 +182,40 @@ def upsert(
     return kept.unionByName(winners.select(*cols), allowMissingColumns=True)
 
 
+def multiset_difference(source: DataFrame, target: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose count differs between source and target: ``columns`` plus ``delta``.
+
+    One aggregation over both sides (source rows +1, target rows -1); nulls
+    group together. ``delta`` > 0 means rows missing from the target.
+    """
+    signed = source.select(*columns, F.lit(1).alias("_s")).unionByName(
+        target.select(*columns, F.lit(-1).alias("_s"))
+    )
+    return signed.groupBy(*columns).agg(F.sum("_s").alias("delta")).where(F.col("delta") != 0)
+
+
+def same_multiset(a: DataFrame, b: DataFrame) -> bool:
+    """True when both frames hold the same rows with the same multiplicities."""
+    return multiset_difference(a, b, a.columns).isEmpty()
+
+
 def reconcile(source: DataFrame, target: DataFrame, columns: list[str]) -> dict[str, int]:
     """Count rows missing from or extra in ``target`` as multisets over ``columns``.
 
     Nulls compare equal. A row twice in the source must be twice in the
     target.
     """
-    s = source.select(*columns)
-    t = target.select(*columns)
-    return {
-        "source_rows": s.count(),
-        "target_rows": t.count(),
-        "missing_rows": s.exceptAll(t).count(),
-        "extra_rows": t.exceptAll(s).count(),
-    }
+    signed = source.select(*columns, F.lit(1).alias("_s")).unionByName(
+        target.select(*columns, F.lit(-1).alias("_s"))
+    )
+    per_row = signed.groupBy(*columns).agg(
+        F.sum(F.when(F.col("_s") > 0, 1).otherwise(0)).alias("src"),
+        F.sum(F.when(F.col("_s") < 0, 1).otherwise(0)).alias("tgt"),
+    )
+    r = per_row.agg(
+        F.sum("src").alias("source_rows"),
+        F.sum("tgt").alias("target_rows"),
+        F.sum(F.greatest(F.col("src") - F.col("tgt"), F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(F.col("tgt") - F.col("src"), F.lit(0))).alias("extra_rows"),
+    ).first()
+    return {k: int(r[k] or 0) for k in ("source_rows", "target_rows", "missing_rows", "extra_rows")}

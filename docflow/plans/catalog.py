@@ -187,7 +187,7 @@ def register_tables(spark: SparkSession, tables: dict[str, DataFrame], database:
         df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
     for name, df in tables.items():
         back = spark.table(f"{database}.{name}")
-        same = back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+        same = coll.same_multiset(back, df)
         rows.append((name, back.count(), len(back.columns), ",".join(back.columns), same))
     return spark.createDataFrame(
         rows, "table_name STRING, row_count BIGINT, column_count INT, columns STRING, same_rows BOOLEAN"

@@ -159,7 +159,9 @@ def read_published_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def _same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    from docflow.operators.collection import same_multiset
+
+    return same_multiset(a, b)
 
 
 # -- jobs over a data folder -------------------------------------------------
