@@ -182,6 +182,30 @@ def upsert_rating_changes(ratings: DataFrame, changes: DataFrame, target: str) -
     return {"path": target, "replaced": replaced, "inserted": inserted}
 
 
+def rating_changes_audit(ratings: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each document the edits touch: stored values, winning values, what changed.
+
+    One row per ``_id`` with a winning change: ``action`` is ``replace`` when
+    the document exists (old values given) and ``insert`` otherwise. Lets an
+    upsert be reviewed before the merged collection is published.
+    """
+    w = winning_changes(changes).select(
+        "_id", *[F.col(c).alias(f"new_{c}") for c in CONTENT], F.col("changed_at")
+    )
+    old = ratings.select("_id", *[F.col(c).alias(f"old_{c}") for c in CONTENT])
+    joined = w.join(old, "_id", "left")
+    exists = F.col("old_userId").isNotNull() | F.col("old_movieId").isNotNull()
+    changed = [~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in CONTENT]
+    return joined.select(
+        "_id",
+        F.when(exists, F.lit("replace")).otherwise(F.lit("insert")).alias("action"),
+        *[F.col(f"old_{c}") for c in CONTENT],
+        *[F.col(f"new_{c}") for c in CONTENT],
+        F.when(exists, changed[2]).alias("rating_changed"),
+        "changed_at",
+    )
+
+
 # ------------------------------------------------------------------ validation
 
 REASONS = ("null_rating", "out_of_range", "not_half_step", "null_timestamp", "unknown_movie", "unknown_user")
@@ -394,6 +418,10 @@ def upsert_rating_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def rating_changes_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return rating_changes_audit(read_table(spark, root, RATINGS), read_table(spark, root, RATING_CHANGES))
+
+
 def validate_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     work = run_dir(spark, "validate-ratings")
     return split_valid_ratings(
@@ -577,3 +605,17 @@ SELECT movieId AS ITEM_ID, timestamp AS TIMESTAMP, userId AS USER_ID,
        CAST(year(DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER)) AS INTEGER) AS year
 FROM ratings
 """
+
+RATING_CHANGES_AUDIT_SQL = """
+WITH w AS (
+  SELECT _id, userId, movieId, rating, timestamp, changed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY changed_at DESC, rating DESC NULLS LAST,
+                                 timestamp DESC, userId DESC, movieId DESC) AS rn
+    FROM rating_changes) WHERE rn = 1)
+SELECT w._id, CASE WHEN r._id IS NOT NULL THEN 'replace' ELSE 'insert' END AS action,
+       r.userId AS old_userId, r.movieId AS old_movieId, r.rating AS old_rating, r.timestamp AS old_timestamp,
+       w.userId AS new_userId, w.movieId AS new_movieId, w.rating AS new_rating, w.timestamp AS new_timestamp,
+       CASE WHEN r._id IS NOT NULL THEN r.rating IS DISTINCT FROM w.rating END AS rating_changed,
+       w.changed_at
+FROM w LEFT JOIN ratings r ON r._id = w._id
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions.ratings import event_label, is_finite
 from docflow.functions.text import strip_space
+from docflow.operators.collection import reconcile
 from docflow.operators.transforms import (
     add_field,
     drop_fields,
@@ -158,12 +159,6 @@ def read_published_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     )
 
 
-def _same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    from docflow.operators.collection import same_multiset
-
-    return same_multiset(a, b)
-
-
 # -- jobs over a data folder -------------------------------------------------
 
 
@@ -197,7 +192,9 @@ def publish_recommender_csvs_job(spark: SparkSession, root: str) -> DataFrame:
         path = paths[name]
         header = spark.read.text(path).first()[0]
         published = read_published_csv(spark, path, ddl)
-        rows.append((name, header, published.count(), _same_multiset(published, expected)))
+        diff = reconcile(expected, published, expected.columns)
+        same = diff["missing_rows"] == 0 and diff["extra_rows"] == 0
+        rows.append((name, header, diff["target_rows"], same))
     return spark.createDataFrame(
         rows, "file STRING, header STRING, data_rows BIGINT, matches BOOLEAN"
     )

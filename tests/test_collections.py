@@ -83,3 +83,13 @@ def test_reconcile_counts_multisets(spark):
         "extra_rows": 1,
     }
     assert coll.same_multiset(src, src) and not coll.same_multiset(src, tgt)
+
+
+def test_keyed_reload_fails_as_insert_and_is_idempotent_as_upsert(spark, tmp_dir):
+    path = f"{tmp_dir}/db/k"
+    coll.bulk_insert(_docs(spark, [("1", "a", "x"), ("2", "b", "y")]), path)
+    exported = coll.read_collection(spark, path).drop("load_id")
+    with pytest.raises(ValueError):
+        coll.bulk_insert(exported, path)
+    merged = coll.upsert(exported, exported, key="_id")
+    assert merged.count() == 2 and coll.same_multiset(merged, exported)

@@ -136,3 +136,14 @@ def test_jdbc_range_reads_cover_every_row(spark):
     df = read_jdbc_ranges(spark, url, "LINKS", "movieId", num_partitions=4, properties=props)
     assert df.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in df.collect()) == sorted(rows)
+
+
+def test_variant_mode_keeps_ragged_documents_distinct(spark, tmp_dir):
+    path = f"{tmp_dir}/ragged.jsonl"
+    with open(path, "w") as f:
+        f.write('{"v":1}\n{"v":"1"}\n{"v":{"a":1}}\n{"v":null}\n{}\n')
+    docs = read_json(spark, path, variant=True)
+    texts = [r[0] for r in docs.select(F.to_json("doc")).collect()]
+    assert len(set(texts)) == 5
+    inferred = read_json(spark, path, mode="PERMISSIVE")
+    assert dict(inferred.dtypes)["v"] == "string"
