@@ -183,8 +183,8 @@ def quarantine_invalid_airports(airports: DataFrame, valid_path: str, quarantine
     """Write valid documents to one table and flagged ones, with their flags, to another."""
     checked = with_validity(airports).cache()
     try:
-        checked.where("valid").select(*airports.columns).write.mode("overwrite").parquet(valid_path)
-        checked.where("NOT valid").write.mode("overwrite").parquet(quarantine_path)
+        checked.where("valid").select(*airports.columns).write.parquet(valid_path)
+        checked.where("NOT valid").write.parquet(quarantine_path)
     finally:
         checked.unpersist()
 
@@ -375,7 +375,11 @@ def export_airports_flat_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_airport_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    return validate_airports(read_table(spark, root, AIRPORTS))
+    """Flag every document and quarantine the invalid ones next to a clean table."""
+    docs = read_table(spark, root, AIRPORTS)
+    work = run_dir(spark, "validate-airports")
+    quarantine_invalid_airports(docs, f"{work}/valid", f"{work}/quarantine")
+    return validate_airports(docs)
 
 
 def airport_ident_conflicts_job(spark: SparkSession, root: str) -> DataFrame:

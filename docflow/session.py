@@ -74,10 +74,3 @@ def hadoop_fs(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Recursively delete a path this library created in the same run."""
-    fs, jpath = hadoop_fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)

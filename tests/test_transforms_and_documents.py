@@ -114,3 +114,32 @@ def test_misra_gries_error_bound(items, k):
     for t, c in exact.items():
         est = summary.get(t, 0)
         assert c - len(items) / (k + 1) <= est <= c
+
+
+def test_tag_counts_and_top_tags_match_python(spark, small_dir):
+    import collections
+
+    import duckdb
+
+    from docflow.plans.tags import normalized_tag_counts, top_tags_per_movie
+    from docflow.tables import read_table
+
+    rows = duckdb.sql(f"SELECT userId, movieId, tag FROM '{small_dir}/tags.parquet'").fetchall()
+    norm = [(u, m, normalize_tag_text(t)) for u, m, t in rows]
+    norm = [x for x in norm if x[2] is not None]
+    uses = collections.Counter(t for _, _, t in norm)
+    movies, users = collections.defaultdict(set), collections.defaultdict(set)
+    per_movie = collections.defaultdict(lambda: collections.defaultdict(lambda: [set(), 0]))
+    for u, m, t in norm:
+        movies[t].add(m)
+        users[t].add(u)
+        per_movie[m][t][0].add(u)
+        per_movie[m][t][1] += 1
+    tags = read_table(spark, small_dir, "tags")
+    got = {r.tag: (r.uses, r.movies, r.users) for r in normalized_tag_counts(tags).collect()}
+    assert got == {t: (uses[t], len(movies[t]), len(users[t])) for t in uses}
+    expected = set()
+    for m, d in per_movie.items():
+        ranked = sorted(d.items(), key=lambda kv: (-len(kv[1][0]), -kv[1][1], kv[0].encode("utf-8")))
+        expected |= {(m, i, t, len(us), n) for i, (t, (us, n)) in enumerate(ranked[:3], 1)}
+    assert {tuple(r) for r in top_tags_per_movie(tags).collect()} == expected
