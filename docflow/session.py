@@ -35,18 +35,18 @@ LARGE_CLUSTER_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session.
+    """The shared folder for job state: ``spark.checkpoint.dir`` when set.
 
-    Raises when the session has none: on a cluster it must be a shared,
-    fault-tolerant location, so we never invent one here.
+    Without it, the SparkContext's checkpoint folder is used, and failing
+    that a folder inside the session's warehouse directory, which clusters
+    keep on shared storage. A machine-local temporary folder is never used.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; configure a shared folder for job state"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; configure a shared folder for job state")
+        root = warehouse.rstrip("/") + "/_docflow_state"
     return root.rstrip("/")
 
 
