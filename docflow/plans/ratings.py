@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docflow.functions.ratings import event_label, is_finite, is_usable, utc_date_of_epoch
+from docflow.functions.ratings import is_finite, is_usable, utc_date_of_epoch
 from docflow.operators import collection as coll
 from docflow.operators.transforms import apply_mapping, map_records, sized_broadcast
 from docflow.plans.recommender import interactions
