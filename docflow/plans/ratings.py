@@ -16,7 +16,7 @@ from docflow.functions.ratings import is_finite, is_usable, utc_date_of_epoch
 from docflow.operators import collection as coll
 from docflow.operators.transforms import apply_mapping, map_records, sized_broadcast
 from docflow.plans.recommender import interactions
-from docflow.session import run_dir
+from docflow.session import ensure_checkpoint_dir, run_dir
 from docflow.sinks.files import publish_single_file
 from docflow.sources.json_lines import read_json
 from docflow.tables import MOVIES, RATING_CHANGES, RATINGS, SCHEMAS, TAGS, USERS, read_table
@@ -269,14 +269,17 @@ def movie_rating_summary(ratings: DataFrame) -> DataFrame:
 
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:
-    """Rows per distinct rating value (NaN and null one group each) and their share."""
-    total = ratings.count()
+    """Rows per distinct rating value (NaN and null one group each) and their share.
+
+    One pass over the ratings: the histogram (one row per distinct value) is
+    checkpointed and the total is summed from it.
+    """
+    ensure_checkpoint_dir(ratings.sparkSession)
     canon = F.when(F.isnan("rating"), F.lit(float("nan"))).otherwise(F.col("rating") + F.lit(0.0))
-    return (
-        ratings.groupBy(canon.alias("rating"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("share", F.col("rows") / F.lit(float(total)) if total else F.lit(None).cast("double"))
-    )
+    hist = ratings.groupBy(canon.alias("rating")).agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    total = hist.agg(F.sum("rows")).first()[0] or 0
+    share = F.col("rows") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return hist.withColumn("share", share)
 
 
 def _activity(ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -143,3 +143,19 @@ def test_tag_counts_and_top_tags_match_python(spark, small_dir):
         ranked = sorted(d.items(), key=lambda kv: (-len(kv[1][0]), -kv[1][1], kv[0].encode("utf-8")))
         expected |= {(m, i, t, len(us), n) for i, (t, (us, n)) in enumerate(ranked[:3], 1)}
     assert {tuple(r) for r in top_tags_per_movie(tags).collect()} == expected
+
+
+def test_frequent_tags_bounds(spark, odd_dir):
+    import collections
+
+    import duckdb
+
+    from docflow.plans.tags import approx_top_tags
+    from docflow.tables import read_table
+
+    rows = duckdb.sql(f"SELECT tag FROM '{odd_dir}/tags.parquet'").fetchall()
+    uses = collections.Counter(t for t in (normalize_tag_text(r[0]) for r in rows) if t is not None)
+    n = sum(uses.values())
+    got = {r.tag: r.est_uses for r in approx_top_tags(read_table(spark, odd_dir, "tags")).collect()}
+    assert {t for t, c in uses.items() if c >= 0.005 * n} <= set(got)
+    assert all(uses[t] >= 0.004 * n and abs(got[t] - uses[t]) <= 0.001 * n for t in got)
