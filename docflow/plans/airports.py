@@ -9,6 +9,7 @@ delivered files and the stored documents.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,19 +53,25 @@ def import_json_lines(
     Blank lines are skipped. Returns the load id; a retried load id replaces
     its own documents only.
     """
-    if strict:
-        fail_on_bad_lines(lines)
-    load_id = load_id or coll.new_load_id()
-    if quarantine:
-        (
-            bad_lines(lines)
-            .withColumn(coll.LOAD_ID, F.lit(load_id))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy(coll.LOAD_ID)
-            .parquet(quarantine)
-        )
-    coll.append_documents(documents_from_lines(lines, schema), collection, load_id=load_id)
+    # Both outputs read the numbered lines; keep them rather than re-scan and
+    # re-number the files (a lost block is recomputed from the files).
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if strict:
+            fail_on_bad_lines(lines)
+        load_id = load_id or coll.new_load_id()
+        if quarantine:
+            (
+                bad_lines(lines)
+                .withColumn(coll.LOAD_ID, F.lit(load_id))
+                .write.option("partitionOverwriteMode", "dynamic")
+                .mode("overwrite")
+                .partitionBy(coll.LOAD_ID)
+                .parquet(quarantine)
+            )
+        coll.append_documents(documents_from_lines(lines, schema), collection, load_id=load_id)
+    finally:
+        lines.unpersist()
     return load_id
 
 
