@@ -455,7 +455,7 @@ def append_with_new_fields_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- what each job returns, as DuckDB SQL
 
 _KIND_SQL = """
 CASE WHEN regexp_replace(value, '^\\s+|\\s+$', '', 'g') = '' THEN 'blank'

@@ -234,7 +234,7 @@ def register_catalog_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return register_tables(spark, tables, "recommender", run_dir(spark, "catalog") + "/recommender.db")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- what each job returns, as DuckDB SQL
 
 SCAN_MOVIES_SQL = "SELECT _id, movieId, title, genres FROM movies"
 

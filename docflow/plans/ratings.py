@@ -472,7 +472,7 @@ def export_interactions_partitioned_job(spark: SparkSession, root: str) -> DataF
     return export_interactions_partitioned(read_table(spark, root, RATINGS), run_dir(spark, "interactions-by-year"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- what each job returns, as DuckDB SQL
 
 _FINITE = "(rating IS NOT NULL AND NOT isnan(rating) AND NOT isinf(rating))"
 _USABLE = f"({_FINITE} AND rating BETWEEN 0.5 AND 5.0)"
