@@ -93,12 +93,18 @@ def stage_single_file(
 
     jvm = spark.sparkContext._jvm
     fs, parts_path = hadoop_fs(spark, parts_dir)
+    # Empty parts add nothing (and HDFS cannot concatenate them).
     parts = sorted(
-        (st.getPath() for st in fs.listStatus(parts_path) if st.getPath().getName().startswith("part-")),
+        (
+            st.getPath()
+            for st in fs.listStatus(parts_path)
+            if st.getPath().getName().startswith("part-") and st.getLen() > 0
+        ),
         key=lambda p: p.getName(),
     )
     head = csv_header_line(df.columns).encode("utf-8") if (fmt == "csv" and header) else b""
-    staged = jvm.org.apache.hadoop.fs.Path(f"{stage_dir}/{file_name}")
+    # Concatenation needs the target in the same folder as the parts.
+    staged = jvm.org.apache.hadoop.fs.Path(f"{parts_dir}/_{file_name}")
     if not _concat_parts(spark, fs, staged, head, parts):
         _copy_parts(spark, fs, staged, head, parts)
     return StagedFile(spark, str(staged.toString()), f"{target_dir}/{file_name}", stage_dir)
