@@ -64,6 +64,30 @@ FROM users
 """
 
 
+DATASET_REPORT_SQL = """
+WITH i AS (
+  SELECT movieId AS ITEM_ID, timestamp AS T, userId AS USER_ID,
+         CASE WHEN rating IS NULL OR isnan(rating) OR isinf(rating) THEN NULL
+              WHEN rating < 3 THEN 'click' ELSE 'watch' END AS E
+  FROM ratings),
+it AS (SELECT t.movieId AS ITEM_ID, m.genres AS GENRES, t.timestamp AS C
+       FROM tags t LEFT JOIN movies m ON t.movieId = m.movieId),
+u AS (SELECT USER_ID,
+             CASE lower(trim(SUBSCRIPTION_MODEL, ' ' || chr(9) || chr(10) || chr(13)))
+                  WHEN 'premium' THEN 'Premium' WHEN 'basic' THEN 'Basic' WHEN 'free' THEN 'Free' END AS S
+      FROM users)
+SELECT 'interactions' AS dataset, count(*) AS rows, count(DISTINCT USER_ID) AS users,
+       count(DISTINCT ITEM_ID) AS items,
+       count(*) FILTER (WHERE ITEM_ID IS NULL OR T IS NULL OR USER_ID IS NULL OR E IS NULL) AS rows_with_nulls
+FROM i
+UNION ALL
+SELECT 'items', count(*), NULL, count(DISTINCT ITEM_ID),
+       count(*) FILTER (WHERE GENRES IS NULL OR ITEM_ID IS NULL OR C IS NULL) FROM it
+UNION ALL
+SELECT 'users', count(*), count(DISTINCT USER_ID), NULL, count(*) FILTER (WHERE S IS NULL) FROM u
+"""
+
+
 def interactions(ratings: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Label every rating as a click or a watch and shape it for the recommender.
 
@@ -159,6 +183,46 @@ def read_published_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     )
 
 
+def dataset_report(ratings: DataFrame, tags: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """A check of the three recommender datasets before they are published.
+
+    One row per dataset: rows, distinct users and items (null where the
+    dataset has no such column) and rows with an empty field (a null value
+    the recommender would receive as an empty CSV field).
+    """
+    i = interactions(ratings)
+    it = items(tags, movies)
+    u = users_dataset(users)
+    nulls_i = sum(F.col(c).isNull().cast("int") for c in INTERACTION_COLUMNS) > 0
+    parts = [
+        i.agg(
+            F.lit("interactions").alias("dataset"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("USER_ID").alias("users"),
+            F.count_distinct("ITEM_ID").alias("items"),
+            F.count(F.when(nulls_i, F.lit(1))).alias("rows_with_nulls"),
+        ),
+        it.agg(
+            F.lit("items").alias("dataset"),
+            F.count(F.lit(1)).alias("rows"),
+            F.lit(None).cast("bigint").alias("users"),
+            F.count_distinct("ITEM_ID").alias("items"),
+            F.count(F.when(F.col("GENRES").isNull() | F.col("ITEM_ID").isNull() | F.col("CREATION_TIMESTAMP").isNull(), F.lit(1))).alias("rows_with_nulls"),
+        ),
+        u.agg(
+            F.lit("users").alias("dataset"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("USER_ID").alias("users"),
+            F.lit(None).cast("bigint").alias("items"),
+            F.count(F.when(F.col("SUBSCRIPTION_MODEL").isNull(), F.lit(1))).alias("rows_with_nulls"),
+        ),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # -- jobs over a data folder -------------------------------------------------
 
 
@@ -177,6 +241,15 @@ def export_users_dataset_job(spark: SparkSession, root: str) -> DataFrame:
     return read_published_csv(spark, report["path"], USERS_DDL)
 
 
+def recommender_dataset_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return dataset_report(
+        read_table(spark, root, RATINGS),
+        read_table(spark, root, TAGS),
+        read_table(spark, root, MOVIES),
+        read_table(spark, root, USERS),
+    )
+
+
 def publish_recommender_csvs_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish both datasets, then describe each published file."""
     ratings = read_table(spark, root, RATINGS)

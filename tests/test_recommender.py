@@ -92,3 +92,19 @@ def test_publish_recommender_csvs(spark, small_dir, tmp_dir):
     assert items_rows[0] == rec.ITEM_COLUMNS and len(items_rows) - 1 == rec.items(tags, movies).count()
     back = rec.read_published_csv(spark, paths["items"], rec.ITEMS_DDL)
     assert back.exceptAll(rec.items(tags, movies)).isEmpty()
+
+
+def test_partitioned_interactions_prune_by_year(spark, small_dir, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from docflow.plans.ratings import export_interactions_partitioned
+    from docflow.tables import read_table
+
+    ratings = read_table(spark, small_dir, "ratings")
+    back = export_interactions_partitioned(ratings, f"{tmp_dir}/by_year")
+    year = back.where(F.col("year").isNotNull()).select("year").first().year
+    one = spark.read.parquet(f"{tmp_dir}/by_year").where(F.col("year") == year)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert one.count() == back.where(F.col("year") == year).count() > 0
+    assert back.count() == ratings.count()
