@@ -338,16 +338,18 @@ def monthly_interactions(ratings: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- sessions
 
 
-def sessionize(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+def sessionize(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS, bucket_seconds: int = 86400) -> DataFrame:
     """Sessions of each user's rating activity split by more than ``gap`` seconds.
 
-    Windows run per (user, UTC day), not per user, so a very active account
-    never becomes one task: a small per-(user, day) table carries each day's
-    last event time and last session start across day boundaries.
+    Windows run per (user, time bucket), not per user, so a very active
+    account never becomes one task: a small per-(user, bucket) table carries
+    each bucket's last event time and last session start across bucket
+    boundaries. ``bucket_seconds`` (a day by default) can be made smaller for
+    accounts that are very active within one day; the result is the same.
     """
     ev = ratings.where(F.col("timestamp").isNotNull()).select("userId", "movieId", "timestamp")
     times = ev.groupBy("userId", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
-    times = times.withColumn("day", F.floor(F.col("timestamp") / F.lit(86400)))
+    times = times.withColumn("day", F.floor(F.col("timestamp") / F.lit(bucket_seconds)))
     days = times.groupBy("userId", "day").agg(F.max("timestamp").alias("day_last"))
     by_day = Window.partitionBy("userId").orderBy("day")
     days = days.withColumn("prev_day_last", F.lag("day_last").over(by_day))

@@ -101,8 +101,9 @@ def test_sessions_match_brute_force(spark):
             movies.add(m)
             count += 1
             prev = t
-    got = {tuple(r) for r in sessionize(df).collect()}
-    assert got == expected
+    for bucket in (86400, 3600, 600):
+        got = {tuple(r) for r in sessionize(df, bucket_seconds=bucket).collect()}
+        assert got == expected
 
 
 def test_popularity_recommendations_match_brute_force(spark):
