@@ -13,14 +13,15 @@ options; the Parquet layout is the default.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from docflow.operators.transforms import sized_broadcast
-from docflow.session import path_exists
+from docflow.session import hadoop_fs, path_exists
 
 LOAD_ID = "load_id"
 ID = "_id"
@@ -54,13 +55,69 @@ def assign_document_ids(df: DataFrame, load_id: str) -> DataFrame:
     return df.select(generated_id(load_id).alias(ID), *df.columns)
 
 
+SCHEMA_FILE = "_schema.json"
+
+
+def _schema_file(path: str) -> str:
+    return f"{path.rstrip('/')}/{SCHEMA_FILE}"
+
+
+def _read_schema_file(spark: SparkSession, path: str) -> StructType | None:
+    fs, p = hadoop_fs(spark, _schema_file(path))
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        text = "".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+    return StructType.fromJson(json.loads(text))
+
+
+def _write_schema_file(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Record the collection's merged field types (small file, replaced by rename)."""
+    fs, target = hadoop_fs(spark, _schema_file(path))
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_schema.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(schema.json().encode("utf-8")))
+    finally:
+        out.close()
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    fc.rename(tmp, target, opts)
+
+
+def _merged(stored: StructType | None, incoming: StructType) -> StructType:
+    fields = list(stored.fields) if stored else []
+    have = {f.name.lower() for f in fields}
+    for f in incoming.fields:
+        if f.name.lower() not in have and f.name != LOAD_ID:
+            fields.append(StructField(f.name, f.dataType, True))
+    return StructType(fields)
+
+
 def read_collection(
     spark: SparkSession,
     path: str,
     fmt: str = "parquet",
     options: dict | None = None,
 ) -> DataFrame:
-    """Every stored document, with ``_id`` and all fields (schemas merged)."""
+    """Every stored document, with ``_id`` and all fields.
+
+    A Parquet collection written by ``append_documents`` records its merged
+    schema, so reading it needs no footer scan; other Parquet folders are
+    read with schema merging.
+    """
+    if fmt == "parquet":
+        schema = _read_schema_file(spark, path)
+        if schema is not None:
+            return spark.read.options(**(options or {})).schema(schema).parquet(path)
     opts = {"mergeSchema": "true"} if fmt == "parquet" else {}
     opts.update(options or {})
     return spark.read.format(fmt).options(**opts).load(path)
@@ -69,6 +126,9 @@ def read_collection(
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
     if not path_exists(spark, path):
         return None
+    recorded = _read_schema_file(spark, path)
+    if recorded is not None:
+        return recorded
     return read_collection(spark, path).schema
 
 
@@ -108,7 +168,8 @@ def append_documents(
     """
     spark = df.sparkSession
     load_id = load_id or new_load_id()
-    check_field_types(df.schema, stored_schema(spark, path) if fmt == "parquet" else None)
+    stored = stored_schema(spark, path) if fmt == "parquet" else None
+    check_field_types(df.schema, stored)
     docs = assign_document_ids(df.drop(LOAD_ID), load_id).withColumn(LOAD_ID, F.lit(load_id))
     (
         docs.write.format(fmt)
@@ -118,6 +179,8 @@ def append_documents(
         .partitionBy(LOAD_ID)
         .save(path)
     )
+    if fmt == "parquet":
+        _write_schema_file(spark, path, _merged(stored, docs.drop(LOAD_ID).schema))
     return load_id
 
 
