@@ -147,3 +147,17 @@ def test_variant_mode_keeps_ragged_documents_distinct(spark, tmp_dir):
     assert len(set(texts)) == 5
     inferred = read_json(spark, path, mode="PERMISSIVE")
     assert dict(inferred.dtypes)["v"] == "string"
+
+
+def test_truncated_line_fails_strict_import_and_is_quarantined_otherwise(spark, tmp_dir):
+    from docflow.plans.airports import import_airport_files
+
+    landing = f"{tmp_dir}/landing"
+    os.makedirs(landing)
+    with open(f"{landing}/a.jsonl", "w") as f:
+        f.write('{"ident":"0A","type":"heliport"}\n{"ident":"0B","ty\n')
+    with pytest.raises(ValueError, match="a.jsonl:2"):
+        import_airport_files(spark, landing, f"{tmp_dir}/strict", strict=True)
+    docs = import_airport_files(spark, landing, f"{tmp_dir}/db", quarantine=f"{tmp_dir}/q")
+    assert [(r.file_name, r.line_no, r.ident) for r in docs.collect()] == [("a.jsonl", 1, "0A")]
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(f"{tmp_dir}/q").collect()] == [(2, "malformed")]
