@@ -42,6 +42,10 @@ def test_cooccurrence_matches_brute_force_with_block_splitting(spark):
     for block in (3, 1000):
         got = {(r.movie_a, r.movie_b): r.users for r in cooccurrence_pairs(df, min_users=1, block=block).collect()}
         assert got == expected
+    # With a threshold, the most active accounts are counted through bitmasks.
+    for min_users in (2, 3, 4):
+        got = {(r.movie_a, r.movie_b): r.users for r in cooccurrence_pairs(df, min_users=min_users, block=3).collect()}
+        assert got == {k: v for k, v in expected.items() if v >= min_users}
 
 
 def test_pagerank_matches_power_iteration(spark):
