@@ -379,7 +379,10 @@ def sessionize(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS, bucket_second
 def export_interactions_partitioned(ratings: DataFrame, target: str) -> DataFrame:
     """Write interactions in year/event-type folders, replacing the target; read back."""
     i = interactions(ratings).withColumn("year", F.year(utc_date_of_epoch("TIMESTAMP")))
-    i.write.mode("overwrite").partitionBy("year", "EVENT_TYPE").parquet(target)
+    # Cluster rows by folder so each folder gets few files; adaptive execution
+    # splits a large year across tasks instead of sending it to one.
+    clustered = i.hint("rebalance", "year", "EVENT_TYPE")
+    clustered.write.mode("overwrite").partitionBy("year", "EVENT_TYPE").parquet(target)
     back = ratings.sparkSession.read.parquet(target)
     return back.select("ITEM_ID", "TIMESTAMP", "USER_ID", "EVENT_TYPE", F.col("year").cast("int"))
 
