@@ -58,16 +58,18 @@ def event_label(
     c: str | Column,
     strict: bool = False,
     click_max: int = CLICK_MAX_TRUNCATED,
+    labels: tuple[str, str] = (CLICK, WATCH),
 ) -> Column:
     """``click`` when trunc(rating) <= click_max, else ``watch``.
 
+    labels: the (at or below, above) label pair.
     strict: fail the job on a null, NaN or infinite rating instead of
     returning a null label. A bare ``when(r < 3)`` would silently call
     such ratings ``watch``; this never does.
     """
     c = _col(c)
     # trunc(r) <= k  <=>  r < k + 1 for finite r.
-    labelled = F.when(c < F.lit(click_max + 1), F.lit(CLICK)).otherwise(F.lit(WATCH))
+    labelled = F.when(c < F.lit(click_max + 1), F.lit(labels[0])).otherwise(F.lit(labels[1]))
     if strict:
         return F.when(
             ~is_finite(c),

@@ -88,21 +88,32 @@ SELECT 'users', count(*), count(DISTINCT USER_ID), NULL, count(*) FILTER (WHERE
 """
 
 
-def interactions(ratings: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+# Source field -> interactions column, in output order.
+INTERACTION_FIELDS = (("movieId", "ITEM_ID"), ("timestamp", "TIMESTAMP"), ("userId", "USER_ID"))
+
+
+def interactions(
+    ratings: DataFrame,
+    strict: bool = False,
+    keep: tuple[str, ...] = (),
+    fields: tuple[tuple[str, str], ...] = INTERACTION_FIELDS,
+    rating_col: str = "rating",
+    click_max: int = 2,
+    labels: tuple[str, str] = ("click", "watch"),
+) -> DataFrame:
     """Label every rating as a click or a watch and shape it for the recommender.
 
     The steps follow the recommender job: rename the three fields, add
     ``EVENT_TYPE`` from the rating, drop the document id and the rating, and
     fix the column order. Catalyst folds them into one projection.
-    ``keep`` names input columns to carry in front (such as ``_id``).
+    ``keep`` names input columns to carry in front (such as ``_id``);
+    ``fields``, ``rating_col``, ``click_max`` and ``labels`` default to the
+    recommender's layout and rule.
     """
-    df = rename_fields(
-        ratings,
-        [("movieId", "ITEM_ID"), ("timestamp", "TIMESTAMP"), ("userId", "USER_ID")],
-    )
-    df = add_field(df, "EVENT_TYPE", event_label("rating", strict=strict))
-    df = drop_fields(df, [c for c in ("_id", "rating") if c not in keep])
-    return select_fields(df, [*keep, *INTERACTION_COLUMNS])
+    df = rename_fields(ratings, list(fields))
+    df = add_field(df, "EVENT_TYPE", event_label(rating_col, strict=strict, click_max=click_max, labels=labels))
+    df = drop_fields(df, [c for c in ("_id", rating_col) if c not in keep])
+    return select_fields(df, [*keep, *[new for _, new in fields], "EVENT_TYPE"])
 
 
 def count_invalid_ratings(ratings: DataFrame) -> int:
@@ -138,9 +149,9 @@ def canonical_tier(c: str = "SUBSCRIPTION_MODEL"):
     return expr
 
 
-def users_dataset(users: DataFrame) -> DataFrame:
+def users_dataset(users: DataFrame, id_col: str = "USER_ID", tier_col: str = "SUBSCRIPTION_MODEL") -> DataFrame:
     """``USER_ID, SUBSCRIPTION_MODEL`` with tiers in canonical spelling."""
-    return users.select("USER_ID", canonical_tier("SUBSCRIPTION_MODEL").alias("SUBSCRIPTION_MODEL"))
+    return users.select(F.col(id_col).alias("USER_ID"), canonical_tier(tier_col).alias("SUBSCRIPTION_MODEL"))
 
 
 def publish_users_dataset(users: DataFrame, target_dir: str, file_name: str = "users.csv") -> dict:

@@ -108,3 +108,10 @@ def test_partitioned_interactions_prune_by_year(spark, small_dir, tmp_dir):
     assert "PartitionFilters: [isnotnull(year" in plan
     assert one.count() == back.where(F.col("year") == year).count() > 0
     assert back.count() == ratings.count()
+
+
+def test_label_rule_and_names_are_parameters(spark):
+    df = rec.interactions(_ratings(spark, [1.5, 3.0, 4.2]), click_max=3, labels=("low", "high"))
+    assert [r.EVENT_TYPE for r in df.orderBy("TIMESTAMP").collect()] == ["low", "low", "high"]
+    users = spark.createDataFrame([(9, "free")], "uid BIGINT, plan STRING")
+    assert rec.users_dataset(users, id_col="uid", tier_col="plan").first() == (9, "Free")
