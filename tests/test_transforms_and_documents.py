@@ -159,3 +159,11 @@ def test_frequent_tags_bounds(spark, odd_dir):
     got = {r.tag: r.est_uses for r in approx_top_tags(read_table(spark, odd_dir, "tags")).collect()}
     assert {t for t, c in uses.items() if c >= 0.005 * n} <= set(got)
     assert all(uses[t] >= 0.004 * n and abs(got[t] - uses[t]) <= 0.001 * n for t in got)
+
+
+def test_cli_runs_a_job(spark, small_dir, tmp_dir):
+    from docflow.cli import jobs, main
+
+    assert {"build_interactions", "build_items", "sessionize_user_activity"} <= set(jobs())
+    assert main(["build_interactions", "--data", small_dir, "--out", f"{tmp_dir}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_dir}/out").count() == spark.read.parquet(f"{small_dir}/ratings.parquet").count()
