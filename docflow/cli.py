@@ -1,6 +1,7 @@
 """Command line: run one job over a data folder and write its result as Parquet.
 
-    spark-submit -m docflow build_interactions --data /data/movielens --out /out/interactions
+    spark-submit --py-files docflow.zip docflow/__main__.py build_interactions \
+        --data /data/movielens --out /out/interactions
     python -m docflow --list
 
 Jobs are the ``*_job(spark, root)`` functions of the plan modules; the name
