@@ -167,3 +167,22 @@ def test_cli_runs_a_job(spark, small_dir, tmp_dir):
     assert {"build_interactions", "build_items", "sessionize_user_activity"} <= set(jobs())
     assert main(["build_interactions", "--data", small_dir, "--out", f"{tmp_dir}/out"]) == 0
     assert spark.read.parquet(f"{tmp_dir}/out").count() == spark.read.parquet(f"{small_dir}/ratings.parquet").count()
+
+
+def test_relationalize_nested_arrays_of_structs(spark):
+    ddl = "id STRING, runways ARRAY<STRUCT<name: STRING, lights: ARRAY<STRING>>>, tags ARRAY<STRING>"
+    df = spark.createDataFrame(
+        [("a", [("09/27", ["edge", "center"]), ("18/36", None)], ["x"]), ("b", None, [])], ddl
+    )
+    parent, children = relationalize(df)
+    assert parent.columns == ["doc_key", "id", "runways_count", "tags_count"]
+    assert set(children) == {"runways", "runways_value_lights", "tags"}
+    runways = children["runways"]
+    assert runways.columns == ["doc_key", "runways_pos", "value_name", "value_lights_count"]
+    assert sorted((r.runways_pos, r.value_name, r.value_lights_count) for r in runways.collect()) == [
+        (0, "09/27", 2), (1, "18/36", None)
+    ]
+    lights = children["runways_value_lights"]
+    assert sorted((r.runways_pos, r.pos, r.value) for r in lights.collect()) == [(0, 0, "edge"), (0, 1, "center")]
+    keys = {r.id: r.doc_key for r in parent.collect()}
+    assert {r.doc_key for r in lights.collect()} == {keys["a"]}
