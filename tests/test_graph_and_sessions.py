@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from docflow.plans.engagement import popularity_recommendations
-from docflow.plans.graph import connected_components, cooccurrence_pairs, pagerank
+from docflow.plans.graph import _block_pair_counts, connected_components, cooccurrence_pairs, pagerank, usable_pairs
 from docflow.plans.ratings import sessionize
 
 RATINGS = "_id STRING, userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT"
@@ -48,6 +48,25 @@ def test_cooccurrence_matches_brute_force_with_block_splitting(spark):
         assert got == {k: v for k, v in expected.items() if v >= min_users}
 
 
+def test_cooccurrence_with_ids_outside_the_packed_range(spark):
+    # Negative and very large ids cannot share one 64-bit pair key, so the
+    # counting falls back to two-column keys; small task flushes split the
+    # pairs of one task into several partial counts.
+    ids = [-(2**40), -7, 0, 5, 2**31, 2**45]
+    rows = []
+    for u, ms in enumerate([ids, ids[:4], ids[2:], [ids[0], ids[-1]], [ids[3]]]):
+        rows += [(f"{u}-{m}", u, m, 4.0, 0) for m in ms]
+    df = spark.createDataFrame(rows, RATINGS)
+    expected: dict = {}
+    for u in range(5):
+        ms = sorted(m for _, uu, m, _, _ in rows if uu == u)
+        for a, b in itertools.combinations(ms, 2):
+            expected[(a, b)] = expected.get((a, b), 0) + 1
+    for block, flush in ((2, 1), (1000, 3), (1000, 10**6)):
+        got = {(r.movie_a, r.movie_b): r.users for r in _block_pair_counts(usable_pairs(df), block, flush).collect()}
+        assert got == expected
+
+
 def test_pagerank_matches_power_iteration(spark):
     pairs = [(1, 2, 3), (2, 3, 1), (1, 3, 5), (3, 4, 2), (4, 5, 1)]
     df = spark.createDataFrame(pairs, "movie_a BIGINT, movie_b BIGINT, users BIGINT")
