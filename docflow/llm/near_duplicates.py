@@ -29,8 +29,6 @@ SIMILARITY_PERCENT = 75
 #: 64 bands of 6 bins: a pair at similarity 0.75 shares no band in 4 of a million cases.
 BANDS, BAND_BINS = 64, 6
 BINS = BANDS * BAND_BINS
-#: A second look joins each band with this many of the following ones.
-SECOND_LOOK_STEPS = 8
 
 #: For each bin the order in which it looks at the others when it is empty.
 _ORDER = np.random.default_rng(7).permuted(np.tile(np.arange(BINS, dtype=np.int16), (BINS, 1)), axis=1).argsort(axis=1).astype(np.int16)
@@ -169,13 +167,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = connected_components(links, "a", "b")
     labelled = stars.join(groups, stars.doc == groups.node, "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
     mixed_keys = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    open_docs = saved(labelled.join(mixed_keys, "key", "left_semi").select("doc", "component").distinct(), "near-open")
-    step = lambda s: F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(F.get("keys", i), F.get("keys", (i + s) % BANDS)))
-    pairs = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(SECOND_LOOK_STEPS)), step))
-    again = (
-        distinct.join(if_small(open_docs), distinct.doc_id == open_docs.doc)
-        .select("doc", F.explode(pairs).alias("key"))
+    open_docs = saved(
+        labelled.join(mixed_keys, "key", "left_semi").groupBy("doc", "component").agg(F.sort_array(F.collect_set("key")).alias("keys")),
+        "near-open",
     )
+    # At most 64 keys a document, so at most 2,016 pairs of them.
+    pairs = F.flatten(F.transform("keys", lambda x, i: F.transform(F.slice("keys", i + 2, F.size("keys")), lambda y: F.xxhash64(x, y))))
+    again = open_docs.select("doc", F.explode(pairs).alias("key"))
     label = lambda name, end: open_docs.select(F.col("doc").alias(end), F.col("component").alias(name))
     unlinked = (
         _edges(_stars(again)).join(edges, ["a", "b"], "left_anti")
