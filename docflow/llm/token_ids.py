@@ -8,6 +8,7 @@ its ids are copied to wherever it stands.
 
 from __future__ import annotations
 
+import base64
 import json
 from functools import lru_cache
 
@@ -25,19 +26,27 @@ WIDE_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{2
 MOST_KNOWN = 500_000
 
 
-@lru_cache(maxsize=2)
+def _ranks(path: str) -> dict[bytes, int]:
+    """Each token's bytes and id, from a `tokenizers` JSON file or a list of Base64 tokens with their ids."""
+    if not path.endswith(".json"):
+        with open(path, "rb") as file:
+            return {base64.b64decode(token): int(i) for token, i in map(bytes.split, file)}
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    # Such files write each byte as a visible character: its own if it has one, else the next from code point 256 on.
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {token["content"] for token in content["added_tokens"]}
+    return {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+
+
+@lru_cache(maxsize=4)
 def encoder(path: str):
-    """The tokenizer of a `tokenizers` JSON file, as an encoder of plain text."""
+    """The tokenizer in a file, as an encoder of plain text: strings of special tokens are text too."""
     import tiktoken
 
-    with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(plain)]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in piece): i for piece, i in vocabulary.items() if all(c in byte_of for c in piece)}
-    ranks.pop(b"<|endoftext|>", None)
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=_ranks(path), special_tokens={})
 
 
 class TokenIds:
