@@ -108,6 +108,19 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed(found)
 
 
+def growing_hashes(data: np.ndarray, starts: np.ndarray, room: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length up to `most`: the starts with room for it, and the hashes of the spans there, as from span_hashes."""
+    _grow(most)
+    total = np.zeros(len(starts), np.uint64)
+    for length in range(1, most + 1):
+        fits = room >= length
+        starts, room, total = starts[fits], room[fits], total[fits]
+        if not len(starts):
+            return
+        total += _SEEDS[data[starts + (length - 1)]] * _powers[length - 1]
+        yield length, starts, mixed(total + np.uint64(length))
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and rows of the words: runs without white space."""
     starts, ends = spans(~SPACE[data], offsets)
