@@ -114,21 +114,23 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stars(buckets: DataFrame) -> DataFrame:
-    """Of (key, doc): the rows of buckets with several documents, each with the bucket's centre.
+    """Of (key, doc, component): the rows of buckets with several components, each with the bucket's centre.
 
     The centre is the document whose id, scrambled by the key, is smallest: another one in each bucket.
     """
+    scrambled = F.col("doc").bitwiseXOR(F.col("key"))
     centres = (
         buckets.groupBy("key")
-        .agg(F.min(F.col("doc").bitwiseXOR(F.col("key"))).alias("low"), F.max(F.col("doc").bitwiseXOR(F.col("key"))).alias("high"))
-        .where("low != high")
-        .select("key", F.col("low").bitwiseXOR(F.col("key")).alias("centre"))
+        .agg(F.min(scrambled).alias("least"), F.min_by("component", scrambled).alias("own"), F.min("component").alias("x"), F.max("component").alias("y"))
+        .where("x != y")
+        .select("key", F.col("least").bitwiseXOR(F.col("key")).alias("centre"), "own")
     )
     return buckets.join(centres, "key")
 
 
 def _edges(stars: DataFrame) -> DataFrame:
-    return stars.where("doc != centre").select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
+    """From each centre to the documents that aren't in its component yet."""
+    return stars.where("component != own").select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame) -> DataFrame:
@@ -158,14 +160,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     usable = marks.where("n_shingles > 0 and doc_id is not null")
     first = saved(usable.groupBy("low", "high").agg(F.min("doc_id").alias("doc")), "near-first")
     distinct = usable.join(first.withColumnRenamed("doc", "doc_id"), ["low", "high", "doc_id"], "left_semi")
-    stars = saved(_stars(distinct.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"))), "near-stars")
+    stars = saved(_stars(distinct.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"), F.col("doc_id").alias("component"))), "near-stars")
     edges = saved(_edges(stars), "near-edges")
     ends = saved(edges.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-ends")
     sets = saved(texts.join(if_small(ends), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"), "near-sets")
     links = saved(_confirmed(edges, sets), "near-links")
 
     groups = connected_components(links, "a", "b")
-    labelled = stars.join(groups, stars.doc == groups.node, "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
+    labelled = stars.select("key", "doc").join(groups, F.col("doc") == groups.node, "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
     mixed_keys = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     open_docs = saved(
         labelled.join(mixed_keys, "key", "left_semi").groupBy("doc", "component").agg(F.sort_array(F.collect_set("key")).alias("keys")),
@@ -173,12 +175,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     # At most 64 keys a document, so at most 2,016 pairs of them.
     pairs = F.flatten(F.transform("keys", lambda x, i: F.transform(F.slice("keys", i + 2, F.size("keys")), lambda y: F.xxhash64(x, y))))
-    again = open_docs.select("doc", F.explode(pairs).alias("key"))
-    label = lambda name, end: open_docs.select(F.col("doc").alias(end), F.col("component").alias(name))
-    unlinked = (
-        _edges(_stars(again)).join(edges, ["a", "b"], "left_anti")
-        .join(label("of_a", "a"), "a").join(label("of_b", "b"), "b").where("of_a != of_b").select("a", "b")
-    )
+    again = open_docs.select("doc", "component", F.explode(pairs).alias("key"))
+    unlinked = _edges(_stars(again)).join(edges, ["a", "b"], "left_anti")
     more = saved(_confirmed(unlinked, sets), "near-more-links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b")
