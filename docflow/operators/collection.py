@@ -154,6 +154,10 @@ def _same_type(a, b) -> bool:
     return a.simpleString() == b.simpleString()
 
 
+#: Formats that keep a collection as files, one folder per load.
+FILE_FORMATS = {"parquet", "orc", "json", "csv", "avro"}
+
+
 def append_documents(
     df: DataFrame,
     path: str,
@@ -165,12 +169,18 @@ def append_documents(
 
     Returns the load id. A new id appends; a reused id replaces only the
     documents of that earlier load. Field types are checked first.
+
+    That holds for file formats. A connector (such as ``jdbc``) only appends, so
+    a load that is retried there must first be removed from the store.
     """
     spark = df.sparkSession
     load_id = load_id or new_load_id()
     stored = stored_schema(spark, path) if fmt == "parquet" else None
     check_field_types(df.schema, stored)
     docs = assign_document_ids(df.drop(LOAD_ID), load_id).withColumn(LOAD_ID, F.lit(load_id))
+    if fmt not in FILE_FORMATS:
+        docs.write.format(fmt).options(**(options or {})).mode("append").save(path)
+        return load_id
     (
         docs.write.format(fmt)
         .options(**(options or {}))

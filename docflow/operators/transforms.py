@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Dimension tables at or below this many rows are broadcast to the join.
@@ -29,7 +30,7 @@ def rename_fields(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         names = df.columns
         if old not in names:
             raise ValueError(f"no field named {old!r}")
-        clash = [n for n in names if n == new and n != old]
+        clash = [n for n in names if n.lower() == new.lower() and n != old]
         if clash:
             raise ValueError(f"cannot rename {old!r} onto existing field {new!r}")
         df = df.withColumnRenamed(old, new)
@@ -112,13 +113,13 @@ def map_records(
     batches, so nullable integers stay integers. An exception fails the job.
     """
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = out_schema.names
+    arrow_schema = to_arrow_schema(out_schema)
 
     def run(batches):
         for batch in batches:
             rows = [fn(dict(r)) for r in batch.to_pylist()]
-            cols = {n: [r.get(n) for r in rows] for n in names}
-            yield pa.RecordBatch.from_pydict(cols)
+            cols = {n: [r.get(n) for r in rows] for n in arrow_schema.names}
+            yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
     return df.mapInArrow(run, out_schema)
 
@@ -137,7 +138,8 @@ def apply_mapping(df: DataFrame, mapping: Sequence[tuple[str, str, str]]) -> Dat
             continue
         if typ.lower().startswith("decimal"):
             # Infinities and NaN never fit a decimal; try_cast rejects values out of range.
-            c = F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+            number = c.try_cast("double")
+            c = F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), c)
         cols.append(c.try_cast(typ).alias(dst))
     return df.select(*cols)
 
