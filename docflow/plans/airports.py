@@ -242,9 +242,14 @@ def airport_grid_density(airports: DataFrame) -> DataFrame:
 
 def airport_file_load_report(lines: DataFrame) -> DataFrame:
     """Per delivered file: lines, loaded, quarantined and blank counts and arrival time."""
+    return line_counts(lines, F.max("arrived_at").alias("arrived_at"))
+
+
+def line_counts(lines: DataFrame, *more) -> DataFrame:
+    """Per file: its lines, and how many of them load, are quarantined or are blank."""
     kind = line_kind(F.col("value"))
     return lines.groupBy("file_name").agg(
-        F.max("arrived_at").alias("arrived_at"),
+        *more,
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(kind == F.lit(OBJECT), F.lit(1))).alias("loaded"),
         F.count(F.when(~kind.isin(OBJECT, BLANK), F.lit(1))).alias("quarantined"),

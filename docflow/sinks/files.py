@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docflow.session import hadoop_fs
+from docflow.session import hadoop_fs, path_exists
 
 CSV_WRITE_OPTIONS = {
     "quote": '"',
@@ -78,12 +78,21 @@ def stage_single_file(
     fmt: str = "csv",
     header: bool = True,
 ) -> StagedFile:
-    """Write ``df`` in parallel and join the parts into one staged file."""
-    spark = df.sparkSession
-    run = uuid.uuid4().hex
+    """Write ``df`` in parallel and join the parts into one staged file; a failure leaves nothing behind."""
     target_dir = target_dir.rstrip("/")
-    stage_dir = f"{target_dir}/_staging-{run}"
-    parts_dir = f"{stage_dir}/parts"
+    stage_dir = f"{target_dir}/_staging-{uuid.uuid4().hex}"
+    # Concatenation needs the target in the same folder as the parts.
+    staged = StagedFile(df.sparkSession, f"{stage_dir}/parts/_{file_name}", f"{target_dir}/{file_name}", stage_dir)
+    try:
+        _write_staged(df, staged, fmt, header)
+    except Exception:
+        discard(staged)
+        raise
+    return staged
+
+
+def _write_staged(df: DataFrame, target: StagedFile, fmt: str, header: bool) -> None:
+    spark, parts_dir = target.spark, f"{target.stage_dir}/parts"
     if fmt == "csv":
         write_csv(df, parts_dir, header=False)
     elif fmt == "json":
@@ -103,11 +112,9 @@ def stage_single_file(
         key=lambda p: p.getName(),
     )
     head = csv_header_line(df.columns).encode("utf-8") if (fmt == "csv" and header) else b""
-    # Concatenation needs the target in the same folder as the parts.
-    staged = jvm.org.apache.hadoop.fs.Path(f"{parts_dir}/_{file_name}")
+    staged = jvm.org.apache.hadoop.fs.Path(target.staged_path)
     if not _concat_parts(spark, fs, staged, head, parts):
         _copy_parts(spark, fs, staged, head, parts)
-    return StagedFile(spark, str(staged.toString()), f"{target_dir}/{file_name}", stage_dir)
 
 
 def _concat_parts(spark: SparkSession, fs, staged, head: bytes, parts) -> bool:
@@ -154,27 +161,40 @@ def _copy_parts(spark: SparkSession, fs, staged, head: bytes, parts) -> None:
 def publish(*staged: StagedFile) -> list[str]:
     """Rename every staged file over its target, then remove the staging folders.
 
-    Call only once all files are staged. Each rename replaces the target in
-    one step, so a reader never sees a partial file.
+    Call only once all files are staged. A reader never sees a partial file. With several
+    files, the old ones are kept aside until the last rename, and put back if one fails.
     """
-    if not staged:
-        return []
-    spark = staged[0].spark
-    jvm = spark.sparkContext._jvm
-    gateway = spark.sparkContext._gateway
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    done = []
-    for s in staged:
-        src = jvm.org.apache.hadoop.fs.Path(s.staged_path)
-        dst = jvm.org.apache.hadoop.fs.Path(s.target_path)
-        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
-        opts = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        fc.rename(src, dst, opts)
-        done.append(s.target_path)
+    moved: list[tuple[StagedFile, str | None]] = []
+    try:
+        for s in staged:
+            old = None
+            if s is not staged[-1] and path_exists(s.spark, s.target_path):
+                old = f"{s.stage_dir}/replaced"
+                _rename(s.spark, s.target_path, old)
+            moved.append((s, old))
+            _rename(s.spark, s.staged_path, s.target_path)
+    except Exception:
+        for s, old in reversed(moved):
+            if old:
+                _rename(s.spark, old, s.target_path)
+            elif not path_exists(s.spark, s.staged_path):
+                _rename(s.spark, s.target_path, s.staged_path)
+        for s in staged:
+            discard(s)
+        raise
     for s in staged:
         discard(s)
-    return done
+    return [s.target_path for s in staged]
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file over another in one step."""
+    jvm = spark.sparkContext._jvm
+    src, dst = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    fc.rename(src, dst, opts)
 
 
 def discard(staged: StagedFile) -> None:
@@ -197,12 +217,7 @@ def publish_single_file(
     gives a header-only CSV or a zero-byte JSON file. Errors propagate and
     leave an existing target unchanged.
     """
-    staged = stage_single_file(df, target_dir, file_name, fmt=fmt, header=header)
-    try:
-        return publish(staged)[0]
-    except Exception:
-        discard(staged)
-        raise
+    return publish(stage_single_file(df, target_dir, file_name, fmt=fmt, header=header))[0]
 
 
 def publish_files(items: list[tuple[DataFrame, str, str, str]]) -> list[str]:
