@@ -13,13 +13,12 @@ import time
 import uuid
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.llm.textbytes import slices
-from docflow.llm.token_ids import TokenIds
+from docflow.llm.token_ids import TokenIds, stretches
 from docflow.session import path_exists
 
 LEDGER = "batch string, attempt string, source string, lang string, tokenizer string, documents long, tokens long"
@@ -37,11 +36,11 @@ def deltas(changes: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
         encoders = {name: TokenIds(path) for name, path in tokenizers.items()}
         for batch in batches:
             for part in slices(batch, "text"):
+                cut = stretches(part.column("text"))
                 for name, encoder in encoders.items():
-                    tokens = np.diff(encoder.encode(part.column("text"))[1])
                     yield pa.RecordBatch.from_pydict({
                         "sign": part.column("sign"), "source": part.column("source"), "lang": part.column("lang"),
-                        "tokenizer": pa.array([name] * part.num_rows, pa.string()), "tokens": pa.array(tokens, pa.int64()),
+                        "tokenizer": pa.array([name] * part.num_rows, pa.string()), "tokens": pa.array(encoder.count(cut), pa.int64()),
                     })
 
     counted = changes.select(F.coalesce(F.col("sign").cast("long"), F.lit(0)).alias("sign"), "source", "lang", "text").mapInArrow(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import json
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,38 @@ def encoder(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=_ranks(path), special_tokens={})
 
 
+class Stretches(NamedTuple):
+    """A text column cut before each white-space run; every tokenizer can encode it from here."""
+
+    column: pa.Array
+    #: Whether each row holds white space beyond ASCII; such rows have no stretches.
+    wide: np.ndarray
+    #: Row, first byte and end of each stretch.
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    data: np.ndarray
+    #: Hashes of the distinct stretches, where each stands first, and which one each stretch is.
+    distinct: np.ndarray
+    first: np.ndarray
+    inverse: np.ndarray
+
+
+def stretches(column: pa.Array) -> Stretches:
+    data, offsets = utf8(column)
+    wide = pc.fill_null(pc.match_substring_regex(column, WIDE_SPACE), False).to_numpy(zero_copy_only=False)
+    space = SPACE[data]
+    heads = space.copy()
+    heads[1:] &= ~space[:-1]
+    heads[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(heads)
+    rows = rows_of(starts, offsets)
+    keep = ~wide[rows]
+    ends = np.append(starts[1:], len(data))[keep]
+    starts, rows = starts[keep], rows[keep]
+    return Stretches(column, wide, rows, starts, ends, data, *np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True))
+
+
 class TokenIds:
     """Encodes batches of texts; keeps what it has encoded for the batches that follow."""
 
@@ -75,8 +108,8 @@ class TokenIds:
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, flat])
 
-    def _slots_of(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+    def _slots_of(self, cut: Stretches) -> np.ndarray:
+        distinct = cut.distinct
         for _ in range(2):
             at = np.searchsorted(self.keys, distinct)
             known = at < len(self.keys)
@@ -86,29 +119,28 @@ class TokenIds:
             if len(self.keys) > MOST_KNOWN:
                 self._forget()
                 known[:] = False
-            raw, new = data.tobytes(), first[~known]
-            self._learn(distinct[~known], [raw[s:e] for s, e in zip(starts[new].tolist(), ends[new].tolist())])
-        return self.slots[np.searchsorted(self.keys, distinct)][inverse]
+            raw, new = cut.data.tobytes(), cut.first[~known]
+            self._learn(distinct[~known], [raw[s:e] for s, e in zip(cut.starts[new].tolist(), cut.ends[new].tolist())])
+        return self.slots[np.searchsorted(self.keys, distinct)][cut.inverse]
+
+    def _wide_rows(self, cut: Stretches) -> dict[int, np.ndarray]:
+        return {int(r): np.array(self.encoder.encode_ordinary(cut.column[int(r)].as_py()), np.uint32) for r in np.flatnonzero(cut.wide)}
+
+    def count(self, cut: Stretches) -> np.ndarray:
+        """Each row's number of ids. Null: none."""
+        slots = self._slots_of(cut)
+        totals = np.bincount(cut.rows, weights=np.diff(self.ends)[slots], minlength=len(cut.wide)).astype(np.int64)
+        for r, ids in self._wide_rows(cut).items():
+            totals[r] = len(ids)
+        return totals
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids end to end, and the offset at which each row's start. Null: none."""
-        data, offsets = utf8(column)
-        n = len(offsets) - 1
-        wide = pc.fill_null(pc.match_substring_regex(column, WIDE_SPACE), False).to_numpy(zero_copy_only=False)
-        space = SPACE[data]
-        first = space.copy()
-        first[1:] &= ~space[:-1]
-        heads = offsets[:-1][np.diff(offsets) > 0]
-        first[heads] = True
-        starts = np.flatnonzero(first)
-        rows = rows_of(starts, offsets)
-        keep = ~wide[rows]
-        ends = np.append(starts[1:], len(data))[keep]
-        starts, rows = starts[keep], rows[keep]
-        slots = self._slots_of(span_hashes(data, starts, ends), data, starts, ends)
+        cut = stretches(column)
+        wide, slots = cut.wide, self._slots_of(cut)
         sizes = np.diff(self.ends)[slots]
-        whole = {int(r): np.array(self.encoder.encode_ordinary(column[int(r)].as_py()), np.uint32) for r in np.flatnonzero(wide)}
-        totals = np.bincount(rows, weights=sizes, minlength=n).astype(np.int64)
+        whole = self._wide_rows(cut)
+        totals = np.bincount(cut.rows, weights=sizes, minlength=len(wide)).astype(np.int64)
         for r, ids in whole.items():
             totals[r] = len(ids)
         cuts = np.concatenate([[0], np.cumsum(totals)])
