@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -133,6 +134,35 @@ def test_language_model_chances_sum_to_one_at_most(spark, documents, empty):
     assert language_model.score(documents, language_model.train(empty)).where("score = 0").count() == len(TEXTS)
 
 
+def discounted(texts, text):
+    """The log10 probability of a text by absolute discounting over all n-grams up to three words, in plain Python."""
+    split = lambda t: [*t.split(), ""]
+    grams = [Counter(tuple(w[i : i + n]) for w in map(split, texts) for i in range(len(w) - n + 1)) for n in (1, 2, 3)]
+
+    def chance(gram):
+        if not gram:
+            return 0.0
+        counts = grams[len(gram) - 1]
+        after = [c for g, c in counts.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        once, twice = (sum(c == k for c in counts.values()) for k in (1, 2))
+        discount = min(max(once / (once + 2 * twice), 0.1), 0.9)
+        return max(counts[gram] - discount, 0) / sum(after) + (discount * len(after) / sum(after) * chance(gram[1:]))
+
+    words = split(text)
+    return sum(np.log10(chance(tuple(words[max(0, i - 2) : i + 1]))) for i in range(len(words)))
+
+
+def test_language_model_learns_from_what_occurs_once(spark):
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned = ["a b c d e f", "e c a f d b", "b a"]
+    # The same words in an order seen once, and in one never seen.
+    asked = ["a b c d e f", "c b f e a d", "f d b"]
+    scores = [r.score for r in language_model.score(frame(asked), language_model.train(frame(learned))).orderBy("doc_id").collect()]
+    assert scores == pytest.approx([discounted(learned, t) for t in asked], abs=0.02)
+
+
 def test_elias_fano_finds_what_it_holds():
     rng = np.random.default_rng(0)
     for most, count in ((10, 10), (1 << 50, 5000), (1000, 900), (1, 1)):
