@@ -163,6 +163,12 @@ def test_language_model_learns_from_what_occurs_once(spark):
     assert scores == pytest.approx([discounted(learned, t) for t in asked], abs=0.02)
 
 
+def test_language_model_is_read_where_it_was_written(spark):
+    model = language_model.train(spark.createDataFrame([(0, "a b c")], "doc_id long, text string"))
+    names = [name for level in model.files for name in level]
+    assert names and all(os.path.exists(name) for name in names)
+
+
 def test_elias_fano_finds_what_it_holds():
     rng = np.random.default_rng(0)
     for most, count in ((10, 10), (1 << 50, 5000), (1000, 900), (1, 1)):
