@@ -6,13 +6,17 @@ the smallest value of each bin. Empty bins borrow from a full one, in an order f
 per bin (optimal densification). Six neighbouring bins make a band; documents that
 agree in a band share a bucket. Each bucket gives a star of candidate edges, from one
 member to all others, so a bucket of n documents gives n - 1 pairs. Every candidate is
-confirmed on the whole sets. Buckets that still hold unlinked documents are split by
-pairs of bands, which only very similar documents share, and give stars once more.
+confirmed on the whole sets.
+
+A star can miss a pair whose centres were all others. So documents in buckets that still
+hold several groups are joined exactly: with every set in one order, rare shingles first,
+two similar sets share one near their starts. What a crowd has in common comes last there,
+so that a passage in many documents doesn't make them all candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,8 @@ SIMILARITY_PERCENT = 75
 #: 64 bands of 6 bins: a pair at similarity 0.75 shares no band in 4 of a million cases.
 BANDS, BAND_BINS = 64, 6
 BINS = BANDS * BAND_BINS
+#: Shingles are counted by so many upper bits of their hash, to tell rare ones from common ones.
+CELL_BITS = 20
 
 #: For each bin the order in which it looks at the others when it is empty.
 _ORDER = np.random.default_rng(7).permuted(np.tile(np.arange(BINS, dtype=np.int16), (BINS, 1)), axis=1).argsort(axis=1).astype(np.int16)
@@ -133,6 +139,62 @@ def _edges(stars: DataFrame) -> DataFrame:
     return stars.where("component != own").select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
 
 
+def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    for batch in batches:
+        hashes = batch.column("shingles").flatten().to_numpy().view(np.uint64)
+        cells, seen = np.unique(hashes >> np.uint64(64 - CELL_BITS), return_counts=True)
+        counts[cells.astype(np.int64)] += seen
+    cells = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "count"])
+
+
+def _starts(frequency: Callable[[], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The start of each set, rare shingles first: as far as the first one shared with a similar set can stand."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = frequency()
+        for batch in batches:
+            found = []
+            for row, shingles in enumerate(batch.column("shingles")):
+                hashes = shingles.values.to_numpy().view(np.uint64)
+                seen = counts[(hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
+                order = np.lexsort((hashes, seen))[: len(hashes) * (100 - SIMILARITY_PERCENT) // 100 + 1]
+                # What occurs once is in no other set.
+                at = np.flatnonzero(seen[order] > 1)
+                found.append((np.full(len(at), row), hashes[order[at]], at, np.full(len(at), len(hashes))))
+            if found:
+                rows, hashes, at, sizes = map(np.concatenate, zip(*found))
+                rows = pa.array(rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), batch.column("doc_id").take(rows), batch.column("component").take(rows), pa.array(sizes), pa.array(at)],
+                    ["shingle", "doc", "component", "size", "at"],
+                )
+
+    return run
+
+
+def _all_candidates(sets: DataFrame) -> DataFrame:
+    """All pairs of different components that can be similar enough, from doc_id, component and shingles."""
+    cells = sets.mapInArrow(_cell_counts, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).where("count > 1").toArrow()
+    # Four megabytes, whatever the corpus.
+    counts = np.ones(1 << CELL_BITS, np.uint32)
+    counts[cells.column("cell").to_numpy()] = cells.column("count").to_numpy().clip(max=0xFFFFFFFF)
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+    starts = saved(sets.mapInArrow(_starts(lambda: shared.value), "shingle long, doc long, component long, size long, at long"), "near-starts")
+    several = starts.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("shingle")
+    starts = starts.join(several, "shingle", "left_semi")
+    # In the smaller set of a pair the first shared shingle stands even nearer to the start.
+    smaller = starts.where(f"(size - at) * {100 + SIMILARITY_PERCENT} >= size * {2 * SIMILARITY_PERCENT}")
+    fits = f"""
+        s.component != l.component and (s.size < l.size or s.size = l.size and s.doc < l.doc)
+        and s.size * 100 >= l.size * {SIMILARITY_PERCENT}
+        and least(s.size - s.at, l.size - l.at) * {100 + SIMILARITY_PERCENT} >= (s.size + l.size) * {SIMILARITY_PERCENT}
+    """
+    pairs = smaller.alias("s").join(starts.alias("l"), F.expr(f"s.shingle = l.shingle and {fits}"))
+    return pairs.select(F.least("s.doc", "l.doc").alias("a"), F.greatest("s.doc", "l.doc").alias("b")).distinct()
+
+
 def _confirmed(edges: DataFrame, sets: DataFrame) -> DataFrame:
     """The edges whose whole sets are similar enough."""
     of = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"of_{end}"))
@@ -169,14 +231,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = connected_components(links, "a", "b")
     labelled = stars.select("key", "doc").join(groups, F.col("doc") == groups.node, "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
     mixed_keys = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    open_docs = saved(
-        labelled.join(mixed_keys, "key", "left_semi").groupBy("doc", "component").agg(F.sort_array(F.collect_set("key")).alias("keys")),
-        "near-open",
-    )
-    # At most 64 keys a document, so at most 2,016 pairs of them.
-    pairs = F.flatten(F.transform("keys", lambda x, i: F.transform(F.slice("keys", i + 2, F.size("keys")), lambda y: F.xxhash64(x, y))))
-    again = open_docs.select("doc", "component", F.explode(pairs).alias("key"))
-    unlinked = _edges(_stars(again)).join(edges, ["a", "b"], "left_anti")
+    unsettled = saved(labelled.join(mixed_keys, "key", "left_semi").select(F.col("doc").alias("doc_id"), "component").distinct(), "near-unsettled")
+    unlinked = _all_candidates(sets.join(if_small(unsettled), "doc_id")).join(edges, ["a", "b"], "left_anti")
     more = saved(_confirmed(unlinked, sets), "near-more-links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b")

@@ -44,6 +44,15 @@ def test_near_duplicates(documents, empty):
     assert len(found) == len(TEXTS) and near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_a_crowd(spark):
+    # Made up: all share a passage of 100 shingles; only the first two are similar enough, at 100 of 133.
+    passage = " ".join(f"shared{i}" for i in range(104))
+    text = lambda i, own: " ".join([passage, *(f"own{i}x{k}" for k in range(own))])
+    rows = [(0, text(0, 16)), (1, text(1, 17))] + [(i, text(i, 18)) for i in range(2, 4000)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.doc_id for r in found.where("not kept").collect()] == [1]
+
+
 @needs_tokenizers
 def test_packing_keeps_every_token(documents, empty):
     from tokenizers import Tokenizer
