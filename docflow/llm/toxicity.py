@@ -27,8 +27,10 @@ WIDTHS, FILTERS = (1, 2, 3), 8
 #: Labelled documents to train on.
 MOST_TRAINING = 8_000
 STEPS, BATCH, RATE = 1_500, 32, 0.05
-#: A word's embedding counts if so many training documents hold it, and this share of them; rarer words are neutral.
-LEAST_DOCUMENTS, LEAST_SHARE = 4, 0.004
+#: A word's embedding counts if so many training documents hold it; rarer words are neutral.
+LEAST_DOCUMENTS = 4
+#: The share of words hidden in each training step, so that the network doesn't learn single texts by heart.
+HIDDEN = 0.5
 PREDICTED_FROM = 0.3
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -140,13 +142,13 @@ def train(documents: DataFrame, labels: DataFrame, most: int = MOST_TRAINING, se
         return network
     network.bias = float(np.log(truth.mean() / (1 - truth.mean())))
     held = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=BUCKETS)
-    network.words[held < max(LEAST_DOCUMENTS, LEAST_SHARE * len(texts))] = 0
+    network.words[held < LEAST_DOCUMENTS] = 0
     rng, order = np.random.default_rng(seed), np.zeros(0, int)
     for _ in range(STEPS):
         if len(order) < BATCH:
             order = np.append(order, rng.permutation(len(texts)))
         some, order = order[:BATCH], order[BATCH:]
-        network.learn([texts[k] for k in some], truth[some])
+        network.learn([np.where(rng.random(len(texts[k])) < HIDDEN, 0, texts[k]) for k in some], truth[some])
     network.squares = {}
     return network
 

@@ -132,6 +132,20 @@ def test_toxicity_learns_words(spark, empty):
     assert 0 <= found[1000].score <= 1 and toxicity.judge_toxicity(empty, labels).count() == 0
 
 
+def test_toxicity_learns_words_of_a_small_language(spark):
+    # Made up: "badword" marks the toxic texts of a large language, "malapalabra" the seven of a small one.
+    rng = np.random.default_rng(2)
+    text = lambda word, mark: " ".join([*(f"{word}{k}" for k in rng.integers(0, 40, 20)), *([mark] if mark else [])])
+    toxic = lambda i: i % 5 == 0 if i < 1960 else i % 6 == 0
+    rows = [(i, text("word", toxic(i) and "badword") if i < 1960 else text("palabra", toxic(i) and "malapalabra"), "en" if i < 1960 else "es") for i in range(2000)]
+    new = [(5000 + i, text("palabra", i % 2 and "malapalabra"), "es") for i in range(40)]
+    schema = "doc_id long, text string, lang string"
+    labels = spark.createDataFrame([(i, int(toxic(i))) for i in range(2000)], "doc_id long, toxic int")
+    network = toxicity.train(spark.createDataFrame(rows, schema), labels)
+    scores = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(new, schema), network).collect()}
+    assert np.mean([scores[5000 + i] > scores[5000 + j] for i in range(1, 40, 2) for j in range(0, 40, 2)]) > 0.9
+
+
 def test_language_model_chances_sum_to_one_at_most(spark, documents, empty):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(["a b a b c", "a b a c", "a b d", "b a b", None])], "doc_id long, text string")
     model = language_model.train(df)
