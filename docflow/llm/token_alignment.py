@@ -34,7 +34,9 @@ from docflow.llm.token_ids import WIDE_SPACE, encoder
 from docflow.tables import read_table
 
 #: A task forgets its stretches once it holds so many.
-MOST_KNOWN = 400_000
+MOST_KNOWN = 200_000
+#: Bytes of text that are aligned at once; the arrays and strings for it take many times as much memory.
+ALIGNED = 1 << 20
 #: Texts that make up more than one in so many rows; there are fewer of them than this.
 HOT_SHARE = 1000
 PIECE_SPACE = "▁"
@@ -57,17 +59,17 @@ class Vocabularies:
         #: White space before which a text can be cut: no piece joins it to what comes before.
         self.cuts = np.zeros(256, bool)
         self.cuts[[ord(c) for c in " \t\n\v\f\r" if not any(c in p and len(p) > 1 for p in names)]] = True
-        pairs = set()
+        codes: set[int] = set()
         first, second = self._by_text(self.first), self._by_text(self.second)
         for text, own in first.items():
             for start in range(len(text)):
-                pairs.update((a, b) for b in second.get(text[start:], ()) for a in own)
+                codes.update(a * len(names) + b for b in second.get(text[start:], ()) for a in own)
         for text, own in second.items():
             for start in range(1, len(text)):
-                pairs.update((a, b) for a in first.get(text[start:], ()) for b in own)
-        #: The pairs as (a, b) in ascending order; links are places in this list.
-        self.pairs = np.array(sorted(pairs), np.int64).reshape(-1, 2)
-        self.codes = self.pairs @ [len(names), 1]
+                codes.update(a * len(names) + b for a in first.get(text[start:], ()) for b in own)
+        #: All pairs in ascending order, packed and as (a, b); links are places in this list.
+        self.codes = np.sort(np.fromiter(codes, np.int64, len(codes)))
+        self.pairs = np.column_stack(np.divmod(self.codes, len(names)))
         self.first_sizes = np.array([len(t) for t in self.first])
         self.second_sizes = np.array([len(t) for t in self.second])
 
@@ -180,7 +182,7 @@ def _align(files: tuple[str, str], with_groups: bool) -> Callable[[Iterator[pa.R
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(vocabularies(*files))
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", ALIGNED):
                 found = aligner.align(part.column("text"))
                 groups = found.groups if with_groups else [hashlib.sha256(g.as_buffer()).hexdigest() if g.as_py() else "" for g in found.groups]
                 yield pa.RecordBatch.from_pydict({
