@@ -18,10 +18,10 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from docflow.operators.transforms import sized_broadcast
-from docflow.session import hadoop_fs, path_exists
+from docflow.session import hadoop_fs, path_exists, run_dir
 
 LOAD_ID = "load_id"
 ID = "_id"
@@ -117,7 +117,8 @@ def read_collection(
     if fmt == "parquet":
         schema = _read_schema_file(spark, path)
         if schema is not None:
-            return spark.read.options(**(options or {})).schema(schema).parquet(path)
+            # Load ids are text, whatever they look like.
+            return spark.read.options(**(options or {})).schema(schema.add(LOAD_ID, StringType())).parquet(path)
     opts = {"mergeSchema": "true"} if fmt == "parquet" else {}
     opts.update(options or {})
     return spark.read.format(fmt).options(**opts).load(path)
@@ -164,12 +165,17 @@ def append_documents(
     load_id: str | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
+    replace: bool = True,
 ) -> str:
     """Append documents to the collection at ``path`` under ``load_id``.
 
     Returns the load id. A new id appends; a reused id replaces only the
     documents of that earlier load. Field types are checked first.
 
+    A document that carries an ``_id`` replaces the stored document with that ``_id``, so an
+    exported collection can be loaded again. Of several in one load one is kept. Callers that
+    know all carried ids to be new can skip the search for them with ``replace=False``.
+
     That holds for file formats. A connector (such as ``jdbc``) only appends, so
     a load that is retried there must first be removed from the store.
     """
@@ -191,9 +197,41 @@ def append_documents(
     )
     if fmt == "parquet":
         _write_schema_file(spark, path, _merged(stored, docs.drop(LOAD_ID).schema))
+        if replace and ID in df.columns:
+            _drop_replaced(spark, path, load_id)
     return load_id
 
 
+def _drop_replaced(spark: SparkSession, path: str, load_id: str) -> None:
+    """Rewrite the loads that hold an older document under an ``_id`` which this load carried.
+
+    Only ids are compared first, so loads without such documents aren't touched. A load that is
+    retried after a failure in here finishes the work.
+    """
+    stored = read_collection(spark, path)
+    own, older = stored.where(F.col(LOAD_ID) == load_id), stored.where(F.col(LOAD_ID) != load_id)
+    carried = own.select(ID).where(~F.col(ID).startswith(f"{load_id}-"))
+    if carried.isEmpty():
+        return
+    ids = sized_broadcast(carried.distinct(), 2_000_000)
+    # One row for each load.
+    touched = [r[0] for r in older.join(ids, ID, "left_semi").select(LOAD_ID).distinct().collect()]
+    kept = older.where(F.col(LOAD_ID).isin(touched)).join(ids, ID, "left_anti")
+    if not carried.groupBy(ID).count().where("count > 1").isEmpty():
+        touched.append(load_id)
+        kept = kept.unionByName(own.dropDuplicates([ID]))
+    if not touched:
+        return
+    staged = run_dir(spark, "kept-documents")
+    kept.write.partitionBy(LOAD_ID).parquet(staged)
+    rest = spark.read.schema(stored.schema).parquet(staged)
+    rest.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(LOAD_ID).parquet(path)
+    left = {r[0] for r in rest.select(LOAD_ID).distinct().collect()}
+    for emptied in set(touched) - left:
+        nothing = spark.createDataFrame([], stored.schema).withColumn(LOAD_ID, F.lit(emptied)).drop(LOAD_ID)
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{LOAD_ID}={emptied}")
+
+
 def read_load(spark: SparkSession, path: str, load_id: str) -> DataFrame:
     """The documents of one load (partition pruning on the load id)."""
     return read_collection(spark, path).where(F.col(LOAD_ID) == F.lit(load_id))
@@ -217,7 +255,7 @@ def bulk_insert(df: DataFrame, path: str, load_id: str | None = None) -> str:
             clash = carried.join(existing, ID, "left_semi").limit(1).count()
             if clash:
                 raise ValueError("insert holds an _id that the collection already stores")
-    return append_documents(df, path, load_id=load_id or new_load_id())
+    return append_documents(df, path, load_id=load_id or new_load_id(), replace=False)
 
 
 def latest_per_key(

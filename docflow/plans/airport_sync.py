@@ -51,7 +51,11 @@ def sync_airports(lines: DataFrame, collection: str, quarantine: str) -> dict[st
     try:
         documents = documents_from_lines(lines, keep=(*VERSION, "value")).withColumn("has_ident", _has_ident())
         nameless = documents.where("NOT has_ident").select("file_name", "line_no", "value", F.lit("no_ident").alias("reason"))
-        bad_lines(lines).unionByName(nameless).write.mode("append").parquet(quarantine)
+        rejected = bad_lines(lines).unionByName(nameless)
+        if path_exists(spark, quarantine):
+            # Lines that an earlier load of the same file has put there.
+            rejected = rejected.join(spark.read.parquet(quarantine).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        rejected.select("file_name", "line_no", "value", "reason").write.mode("append").parquet(quarantine)
         newest = _latest(documents.where("has_ident"))
         if path_exists(spark, collection):
             stored = _latest(coll.read_collection(spark, collection)).select("ident", F.struct(*VERSION).alias("stored"))

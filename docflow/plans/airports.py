@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docflow.operators import collection as coll
-from docflow.operators.documents import discover_schema, explode_array, infer_schema, relationalize
+from docflow.operators.documents import discover_schema, explode_array, infer_schema, path_text, relationalize
+from docflow.operators.variants import accept_repeated_keys, has_field, leaves, parse, typed
 from docflow.session import run_dir
 from docflow.sinks.files import CSV_READ_OPTIONS, publish_single_file, write_json_lines
 from docflow.sources.json_lines import (
@@ -33,7 +35,6 @@ from docflow.functions.text import strip_space
 from docflow.tables import AIRPORT_LINES, AIRPORTS, read_table
 
 AIRPORT_FIELDS = ["ident", "type", "name", "geometry"]
-IMPORT_COLUMNS = ["file_name", "line_no", "_id", *AIRPORT_FIELDS]
 
 # --------------------------------------------------------------------- import
 
@@ -44,12 +45,12 @@ def import_json_lines(
     quarantine: str | None = None,
     load_id: str | None = None,
     strict: bool = False,
-    schema: str = AIRPORT_DDL,
 ) -> str:
     """Load numbered JSON lines (``file_name, line_no, value``) into a collection.
 
-    Object lines become documents with a new ``_id`` and their source file
-    and line; bad lines go to ``quarantine`` (strict mode fails instead).
+    Each object line becomes a document with all its fields, kept as one VARIANT ``doc``, so
+    the documents of a collection may differ. It has an ``_id``, its own or a new one, and its
+    source file and line; bad lines go to ``quarantine`` (strict mode fails instead).
     Blank lines are skipped. Returns the load id; a retried load id replaces
     its own documents only.
     """
@@ -69,12 +70,25 @@ def import_json_lines(
                 .partitionBy(coll.LOAD_ID)
                 .parquet(quarantine)
             )
-        coll.append_documents(documents_from_lines(lines, schema), collection, load_id=load_id)
+        coll.append_documents(whole_documents(lines), collection, load_id=load_id)
     finally:
         lines.unpersist()
     return load_id
 
 
+def whole_documents(lines: DataFrame) -> DataFrame:
+    """The object lines as VARIANT documents, each with the ``_id`` it carries, if any."""
+    objects = accept_repeated_keys(lines).where(line_kind(F.col("value")) == F.lit(OBJECT))
+    parsed = objects.select("file_name", "line_no", parse(F.col("value")).alias("doc"))
+    return parsed.select(F.try_variant_get("doc", "$._id", "string").alias(coll.ID), "file_name", "line_no", "doc")
+
+
+def typed_documents(documents: DataFrame, schema: str = AIRPORT_DDL) -> DataFrame:
+    """Declared fields of imported documents, beside their ``_id`` and source line."""
+    fields = StructType.fromDDL(schema).fields
+    return documents.select("file_name", "line_no", coll.ID, *(typed(F.col("doc"), f.dataType, f'$["{f.name}"]').alias(f.name) for f in fields))
+
+
 def import_airport_files(
     spark: SparkSession,
     landing_root: str,
@@ -86,7 +100,7 @@ def import_airport_files(
     """Import every JSON Lines file under ``landing_root``; return the loaded documents."""
     lines = read_text_lines(spark, landing_root)
     load_id = import_json_lines(lines, collection, quarantine, load_id=load_id, strict=strict)
-    return coll.read_load(spark, collection, load_id).select(*IMPORT_COLUMNS)
+    return typed_documents(coll.read_load(spark, collection, load_id))
 
 
 def export_collection_json(
@@ -102,6 +116,35 @@ def export_collection_json(
     return publish_single_file(docs, target_dir, file_name, fmt="json")
 
 
+def document_texts(documents: DataFrame) -> DataFrame:
+    """Imported documents as JSON texts with all their fields, ``_id`` and source line included.
+
+    Where a document has a field of such a name itself, its own value stays.
+    """
+    doc = F.col("doc")
+    added = F.to_json(F.struct(*(F.when(~has_field(doc, c), F.col(c)).alias(c) for c in (coll.ID, "file_name", "line_no"))))
+    fields = [F.substring(text, 2, 1 << 30) for text in (added, F.to_json(doc))]
+    comma = F.when((added == "{}") | (F.to_json(doc) == "{}"), "").otherwise(",")
+    return documents.select(F.concat(F.lit("{"), F.regexp_replace(fields[0], r"\}$", ""), comma, fields[1]).alias("value"))
+
+
+def export_documents(spark: SparkSession, collection: str, target_dir: str, file_name: str) -> str:
+    """Export whole imported documents as exactly one JSON Lines file."""
+    return publish_single_file(document_texts(coll.read_collection(spark, collection)), target_dir, file_name, fmt="text")
+
+
+def document_leaves(spark: SparkSession, path: str) -> DataFrame:
+    """What an exported file holds, one row per leaf of each document, with the document's source line."""
+    lines = accept_repeated_keys(spark.read.text(path)).select(parse(F.col("value")).alias("doc"))
+    source = lines.select(F.try_variant_get("doc", "$.file_name", "string").alias("file_name"), F.try_variant_get("doc", "$.line_no", "bigint").alias("line_no"), "doc")
+    found = leaves(source)
+    added = (F.size("path") == 1) & F.element_at("path", 1).isin(coll.ID, "file_name", "line_no")
+    # A document without fields of its own still has its row.
+    alone = found.groupBy("file_name", "line_no").agg(F.every(F.coalesce(F.try_element_at("path", F.lit(1)).isin(coll.ID, "file_name", "line_no"), F.lit(True))).alias("alone"))
+    blank = alone.where("alone").select("file_name", "line_no", F.array().cast("array<string>"), F.lit("object"), F.lit(None).cast("string"), F.lit(None).cast("double"))
+    return found.where(~added).unionAll(blank)
+
+
 # ------------------------------------------------------------------ flattening
 
 
@@ -293,15 +336,13 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 
 def discover_line_schema(lines: DataFrame) -> DataFrame:
     """Field paths, JSON types and counts over the object lines."""
-    objects = lines.where(line_kind(F.col("value")) == F.lit(OBJECT))
-    return discover_schema(objects.select(strip_space(F.col("value")).alias("value")))
+    objects = accept_repeated_keys(lines).where(line_kind(F.col("value")) == F.lit(OBJECT))
+    return discover_schema(objects).withColumn("path", path_text(F.col("path")))
 
 
 def infer_line_schema(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """The table schema the JSON reader would infer from the object lines."""
-    objects = lines.where(line_kind(F.col("value")) == F.lit(OBJECT)).select(
-        strip_space(F.col("value")).alias("value")
-    )
+    objects = accept_repeated_keys(lines).where(line_kind(F.col("value")) == F.lit(OBJECT))
     report = discover_schema(objects).cache()
     try:
         rows = infer_schema(report, objects.count())
@@ -340,7 +381,7 @@ def import_export_round_trip(airports: DataFrame, work: str) -> DataFrame:
     write_json_lines(airports.select(*AIRPORT_FIELDS), delivered)
     collection = f"{work}/db/airports"
     import_airport_files(spark, delivered, collection)
-    path = export_collection_json(spark, collection, f"{work}/export", "airports.json", [coll.ID, *AIRPORT_FIELDS])
+    path = export_documents(spark, collection, f"{work}/export", "airports.json")
     return read_json(spark, path, schema="_id STRING, " + AIRPORT_DDL)
 
 

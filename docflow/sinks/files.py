@@ -97,6 +97,8 @@ def _write_staged(df: DataFrame, target: StagedFile, fmt: str, header: bool) ->
         write_csv(df, parts_dir, header=False)
     elif fmt == "json":
         write_json_lines(df, parts_dir)
+    elif fmt == "text":
+        df.write.text(parts_dir)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions.ratings import event_label
 from docflow.functions.text import normalize_tag_text
-from docflow.operators.documents import discover_schema, infer_schema, json_paths_of, relationalize
+from docflow.operators.documents import discover_schema, infer_schema, path_text, relationalize, rows_to_documents
 from docflow.operators.transforms import apply_mapping, join_left, map_records, one_per_key, rename_columns, rename_fields
 from docflow.plans.ratings import label_event_record
 from docflow.plans.tags import _misra_gries
@@ -80,16 +81,27 @@ def test_relationalize_keeps_leaf_names_apart(spark):
 
 def test_json_paths_and_inferred_schema(spark):
     # Made-up documents with conflicting field types.
-    docs = ['{"v":1,"g":{"c":[1,2.5]}}', '{"v":"1","g":{"c":[3]}}', '{"v":{"a":1}}', '{"v":null,"n":null}', "{}"]
-    assert json_paths_of("[1]") is None and json_paths_of("{") is None
+    docs = ['{"v":1,"g":{"c":[1,2.5]}}', '{"v":"1","g":{"c":[3]}}', '{"v":{"a":1}}', '{"v":null,"n":null}', "{}", "[1]", "{", None]
     report = discover_schema(spark.createDataFrame([(d,) for d in docs], "value STRING"))
-    got = {(r.path, r.json_type): (r.docs, r["values"]) for r in report.collect()}
-    assert got[("g.c[]", "integer")] == (2, 2) and got[("g.c[]", "double")] == (1, 1)
-    assert got[("v", "string")] == (1, 1) and got[("v", "object")] == (1, 1) and got[("v", "null")] == (1, 1)
-    schema = {f: (t, n) for f, t, n in infer_schema(report, len(docs))}
+    got = {(tuple(r.path), r.json_type): (r.docs, r["values"]) for r in report.collect()}
+    assert got[(("g", "c", None), "integer")] == (2, 2) and got[(("g", "c", None), "double")] == (1, 1)
+    assert got[(("v",), "string")] == (1, 1) and got[(("v",), "object")] == (1, 1) and got[(("v",), "null")] == (1, 1)
+    schema = {f: (t, n) for f, t, n in infer_schema(report, 5)}
     assert schema == {"g": ("struct<c:array<double>>", True), "n": ("string", True), "v": ("string", True)}
 
 
+def test_discovery_keeps_dotted_names_apart(spark):
+    # Made-up names that look like paths.
+    docs = ['{"a.b":1,"a":{"b":"x"},"c[":[],"[]":true,"x":12345678901234567890123,"y":1.0}']
+    report = discover_schema(spark.createDataFrame([(d,) for d in docs], "value STRING"))
+    assert "Python" not in report._jdf.queryExecution().executedPlan().toString()
+    found = {(r.path, r.json_type) for r in report.withColumn("path", path_text(F.col("path"))).collect()}
+    assert found == {("`a.b`", "integer"), ("a", "object"), ("a.b", "string"), ("`c[`", "array"), ("`[]`", "boolean"), ("x", "integer"), ("y", "double")}
+    assert [(f, t) for f, t, _ in infer_schema(report, 1)] == [
+        ("[]", "boolean"), ("a", "struct<b:string>"), ("a.b", "bigint"), ("c[", "array<string>"), ("x", "bigint"), ("y", "double"),
+    ]
+
+
 def test_tag_normalization_laws():
     assert normalize_tag_text("  Sci-Fi\t\tClassic ") == "sci-fi classic"
     assert normalize_tag_text("ＳＣＩＦＩ") == "scifi"
@@ -186,3 +198,10 @@ def test_relationalize_nested_arrays_of_structs(spark):
     assert sorted((r.runways_pos, r.pos, r.value) for r in lights.collect()) == [(0, 0, "edge"), (0, 1, "center")]
     keys = {r.id: r.doc_key for r in parent.collect()}
     assert {r.doc_key for r in lights.collect()} == {keys["a"]}
+
+
+def test_rows_to_documents(spark):
+    rows = spark.createDataFrame([("1", 7, None, 'a "quoted" é'), ("2", None, [1.5], "")], "_id STRING, n INT, list ARRAY<DOUBLE>, text STRING")
+    docs = {r["_id"]: json.loads(r.doc) for r in rows_to_documents(rows).collect()}
+    assert docs == {"1": {"n": 7, "text": 'a "quoted" é'}, "2": {"list": [1.5], "text": ""}}
+    assert rows_to_documents(rows.limit(0)).count() == 0
