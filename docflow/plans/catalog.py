@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docflow.functions.text import strip_space
 from docflow.operators import collection as coll
 from docflow.operators.documents import rows_to_documents
 from docflow.operators.transforms import sized_broadcast
 from docflow.session import run_dir
-from docflow.sinks.files import CSV_READ_OPTIONS, write_csv
-from docflow.sources.csv_files import read_csv_typed
+from docflow.sinks.files import write_csv
+from docflow.sources.csv_files import csv_columns, read_csv_text, read_csv_typed, typed_columns
+from docflow.sources.csv_records import parse_records, read_records
 from docflow.sources.jdbc import read_jdbc_ranges
 from docflow.tables import LINKS, MOVIES, RATINGS, SCHEMAS, TAGS, read_table, table_path
 
@@ -39,13 +41,8 @@ def movies_as_documents(movies: DataFrame) -> DataFrame:
 def csv_round_trip(movies: DataFrame, folder: str) -> DataFrame:
     """Write movies as CSV part files with a header and read them back."""
     write_csv(movies.select(*MOVIE_FIELDS), folder)
-    return (
-        movies.sparkSession.read.options(**CSV_READ_OPTIONS)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .schema(SCHEMAS[MOVIES])
-        .csv(folder)
-    )
+    texts = read_csv_text(movies.sparkSession, folder)
+    return texts.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(SCHEMAS[MOVIES])))
 
 
 # ---------------------------------------------------------------------- links
@@ -100,7 +97,7 @@ def movie_genres(movies: DataFrame) -> DataFrame:
     return movie_genres_exploded(movies).select("movieId", "genre").distinct()
 
 
-_YEAR_TITLE = r"^(.*?)\s*\(([0-9]{4})\)$"
+_YEAR_TITLE = r"(?s)^(.*?)\s*\(([0-9]{4})\)$"
 
 
 def movie_release_year(movies: DataFrame) -> DataFrame:
@@ -140,6 +137,22 @@ def load_csv_collections(spark: SparkSession, csv_paths: dict[str, str], root: s
     return out
 
 
+def load_csv_records(spark: SparkSession, path: str, collection: str, quarantine: str, strict: bool = False) -> dict[str, int]:
+    """Load one CSV file, whose fields may hold line breaks, into a collection; count loaded and quarantined records.
+
+    Malformed records go to the Parquet folder ``quarantine`` with their full text; with ``strict``
+    the first one fails the load instead, and nothing is loaded.
+    """
+    staged = run_dir(spark, "csv-records")
+    read_records(spark, path).write.parquet(staged)
+    records, load_id = spark.read.schema("text STRING").parquet(staged), coll.new_load_id()
+    loaded, malformed = parse_records(records, csv_columns(spark, path), strict)
+    coll.append_documents(typed_columns(loaded), collection, load_id=load_id)
+    if not strict:
+        malformed.withColumn(coll.LOAD_ID, F.lit(load_id)).write.mode("append").partitionBy(coll.LOAD_ID).parquet(quarantine)
+    return {"loaded": coll.read_load(spark, collection, load_id).count(), "quarantined": 0 if strict else malformed.count()}
+
+
 def load_report(spark: SparkSession, sources: dict[str, DataFrame], collections: dict[str, str]) -> DataFrame:
     """Per collection: documents, distinct ids, and whether every text field survived."""
     rows = []

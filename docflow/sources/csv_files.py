@@ -21,22 +21,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.sinks.files import CSV_READ_OPTIONS
+from docflow.sources.csv_records import parse_records, read_records, spans_lines
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Every column as text, with the header's names.
+def csv_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names in a CSV file's header."""
+    return spark.read.options(**CSV_READ_OPTIONS).option("header", True).option("multiLine", True).csv(path).columns
 
-    ``multi_line`` allows quoted newlines but stops files from being split
-    across tasks, so it is off by default.
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Every column as text, with the header's names. A malformed record fails the job.
+
+    Files whose fields hold line breaks are read by many tasks like all others, see ``csv_records``.
     """
+    if spans_lines(spark, path):
+        return parse_records(read_records(spark, path), csv_columns(spark, path), strict=True)[0]
     return (
         spark.read.options(**CSV_READ_OPTIONS)
         .option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -57,17 +63,13 @@ def infer_column_types(df: DataFrame) -> dict[str, str]:
     return types
 
 
-def read_csv_typed(
-    spark: SparkSession,
-    path: str,
-    null_tokens: Sequence[str] = ("",),
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read a CSV file with a header and type each column as the loader does."""
-    raw = read_csv_text(spark, path, multi_line)
-    tokens = list(null_tokens)
-    cleaned = raw.select(
-        *[F.when(~F.col(c).isin(tokens), F.col(c)).alias(c) for c in raw.columns]
-    )
+def typed_columns(texts: DataFrame, null_tokens: Sequence[str] = ("",)) -> DataFrame:
+    """Give each text column the loader's type; null tokens are null."""
+    cleaned = texts.select(*[F.when(~F.col(c).isin(list(null_tokens)), F.col(c)).alias(c) for c in texts.columns])
     types = infer_column_types(cleaned)
     return cleaned.select(*[F.col(c).cast(types[c]).alias(c) for c in cleaned.columns])
+
+
+def read_csv_typed(spark: SparkSession, path: str, null_tokens: Sequence[str] = ("",)) -> DataFrame:
+    """Read a CSV file with a header and type each column as the loader does."""
+    return typed_columns(read_csv_text(spark, path), null_tokens)
