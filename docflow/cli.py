@@ -1,4 +1,12 @@
-"""Command line: run one job over a data folder and write its result as Parquet.
+"""Command line: the pipelines over the user's own names, and jobs over a data folder.
+
+    python -m docflow import landing travel.airports --folder /data --quarantine bad
+    python -m docflow load films.movies=in/movies.csv films.ratings=in/ratings.csv --folder /data
+    python -m docflow export travel.airports out/airports.json --folder /data
+    python -m docflow publish --folder /data --ratings films.ratings --tags films.tags \\
+        --movies films.movies --interactions out/interactions.csv --items out/items.csv
+
+A job reads the tables of a data folder and writes its result as Parquet:
 
     spark-submit --py-files docflow.zip docflow/__main__.py build_interactions \
         --data /data/movielens --out /out/interactions
@@ -13,13 +21,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docflow.plans import airports, catalog, engagement, graph, models, ratings, recommender, tags
+from docflow.commands import COMMANDS, run_command
+from docflow.plans import airports, catalog, changed_interactions, engagement, graph, models, movie_details, ratings, recommender, releases, tags
 
-MODULES = (recommender, airports, catalog, ratings, tags, engagement, graph, models)
+MODULES = (recommender, releases, changed_interactions, airports, catalog, movie_details, ratings, tags, engagement, graph, models)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -33,7 +43,10 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="docflow", description=__doc__.splitlines()[0])
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] in COMMANDS:
+        return run_command(argv)
+    parser = argparse.ArgumentParser(prog="docflow", description="Run one job over a data folder. Other commands: " + ", ".join(COMMANDS))
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("--data", help="folder holding <table>.parquet datasets")
     parser.add_argument("--out", help="where to write the job's result as Parquet")

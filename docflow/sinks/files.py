@@ -172,15 +172,15 @@ def publish(*staged: StagedFile) -> list[str]:
             old = None
             if s is not staged[-1] and path_exists(s.spark, s.target_path):
                 old = f"{s.stage_dir}/replaced"
-                _rename(s.spark, s.target_path, old)
+                rename_over(s.spark, s.target_path, old)
             moved.append((s, old))
-            _rename(s.spark, s.staged_path, s.target_path)
+            rename_over(s.spark, s.staged_path, s.target_path)
     except Exception:
         for s, old in reversed(moved):
             if old:
-                _rename(s.spark, old, s.target_path)
+                rename_over(s.spark, old, s.target_path)
             elif not path_exists(s.spark, s.staged_path):
-                _rename(s.spark, s.target_path, s.staged_path)
+                rename_over(s.spark, s.target_path, s.staged_path)
         for s in staged:
             discard(s)
         raise
@@ -189,7 +189,7 @@ def publish(*staged: StagedFile) -> list[str]:
     return [s.target_path for s in staged]
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
+def rename_over(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file over another in one step."""
     jvm = spark.sparkContext._jvm
     src, dst = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
