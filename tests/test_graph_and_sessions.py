@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from docflow.plans.engagement import popularity_recommendations
-from docflow.plans.graph import _block_pair_counts, connected_components, cooccurrence_pairs, pagerank, usable_pairs
+from docflow.plans.graph import connected_components, cooccurrence_pairs, pagerank
 from docflow.plans.ratings import sessionize
 
 RATINGS = "_id STRING, userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT"
@@ -42,16 +42,13 @@ def test_cooccurrence_matches_brute_force_with_block_splitting(spark):
     for block in (3, 1000):
         got = {(r.movie_a, r.movie_b): r.users for r in cooccurrence_pairs(df, min_users=1, block=block).collect()}
         assert got == expected
-    # With a threshold, the most active accounts are counted through bitmasks.
     for min_users in (2, 3, 4):
         got = {(r.movie_a, r.movie_b): r.users for r in cooccurrence_pairs(df, min_users=min_users, block=3).collect()}
         assert got == {k: v for k, v in expected.items() if v >= min_users}
 
 
-def test_cooccurrence_with_ids_outside_the_packed_range(spark):
-    # Negative and very large ids cannot share one 64-bit pair key, so the
-    # counting falls back to two-column keys; small task flushes split the
-    # pairs of one task into several partial counts.
+def test_cooccurrence_over_several_tasks_a_block_pair(spark):
+    # Ids are negative or very large, and one pair of blocks is dealt out to several tasks.
     ids = [-(2**40), -7, 0, 5, 2**31, 2**45]
     rows = []
     for u, ms in enumerate([ids, ids[:4], ids[2:], [ids[0], ids[-1]], [ids[3]]]):
@@ -62,8 +59,8 @@ def test_cooccurrence_with_ids_outside_the_packed_range(spark):
         ms = sorted(m for _, uu, m, _, _ in rows if uu == u)
         for a, b in itertools.combinations(ms, 2):
             expected[(a, b)] = expected.get((a, b), 0) + 1
-    for block, flush in ((2, 1), (1000, 3), (1000, 10**6)):
-        got = {(r.movie_a, r.movie_b): r.users for r in _block_pair_counts(usable_pairs(df), block, flush).collect()}
+    for block, entries in ((2, 1), (1000, 3), (1000, 10**6)):
+        got = {(r.movie_a, r.movie_b): r.users for r in cooccurrence_pairs(df, min_users=1, block=block, task_entries=entries).collect()}
         assert got == expected
 
 
@@ -145,3 +142,11 @@ def test_popularity_recommendations_match_brute_force(spark):
             expected.add((u, k, m, len(pop[m])))
     got = {tuple(r) for r in popularity_recommendations(users, ratings).collect()}
     assert got == expected
+
+
+def test_cooccurrence_of_a_very_active_user(spark):
+    # Long lists are added as a whole, short ones pair by pair; one movie has no partner.
+    rows = [(f"{u}-{m}", u, m, 4.0, 0) for u, movies in enumerate([range(150), range(149), [1, 2], [999]]) for m in movies]
+    counts = {(r.movie_a, r.movie_b): r.users for r in cooccurrence_pairs(spark.createDataFrame(rows, RATINGS), min_users=1, block=100).collect()}
+    assert len(counts) == 150 * 149 // 2 and counts[1, 2] == 3 and counts[0, 148] == 2 and counts[5, 149] == 1
+    assert cooccurrence_pairs(spark.createDataFrame([], RATINGS)).count() == 0
