@@ -153,7 +153,8 @@ class Chain(NamedTuple):
         chance = np.exp(np.minimum(ahead[:, 1] + behind[:, 1] - np.repeat(whole, counts), 0))
         rows = np.repeat(np.arange(len(counts)), counts)
         length = np.bincount(rows, lines.lengths, len(counts))
-        return np.where(length > 0, np.bincount(rows, lines.lengths * chance, len(counts)) / np.maximum(length, 1), 0.49).clip(0, 1)
+        # Rounded, so that equal chances give the same score in every text.
+        return np.where(length > 0, np.bincount(rows, lines.lengths * chance, len(counts)) / np.maximum(length, 1), 0.49).clip(0, 1).round(12)
 
 
 def fit(lines: Lines, labels: np.ndarray, seed: int = 7) -> Chain:

@@ -50,6 +50,7 @@ class Vocabularies:
 
         self.encoder = encoder(bytes_file)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
+        self.space = self.pieces.piece_to_id(PIECE_SPACE)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.second = [bytes([int(p[1:-1], 16)]) if self.pieces.is_byte(i) else p.replace(PIECE_SPACE, " ").encode() for i, p in enumerate(names)]
         ids = {i: token for token, i in self.encoder._mergeable_ranks.items()}
@@ -88,6 +89,8 @@ class Vocabularies:
         # The model puts a space before each text it is given.
         b = self.pieces.encode([text[1:] if text[0] == " " else text for text in texts])
         b = [ids if text[0] == " " else ids[1:] for ids, text in zip(b, texts)]
+        # But none before an empty one.
+        b = [[self.space] if text == " " else ids for ids, text in zip(b, texts)]
         failed = np.array([b"".join([self.second[i] for i in ids]) != stretch for ids, stretch in zip(b, stretches)], bool)
         for i in np.flatnonzero(failed):
             a[i], b[i] = [], []
