@@ -27,9 +27,9 @@ def _col(c: str | Column) -> Column:
 
 
 def truncate_to_long(c: str | Column) -> Column:
-    """Convert to an integer, truncating toward zero (null when not finite)."""
+    """Convert to an integer, truncating toward zero (null when not finite). Beyond 62 bits it stays at that bound."""
     c = _col(c)
-    return F.when(is_finite(c), c.cast("long"))
+    return F.when(is_finite(c), F.greatest(F.least(c, F.lit(2.0**62)), F.lit(-(2.0**62))).cast("long"))
 
 
 def at_most(c: str | Column, threshold: float) -> Column:
@@ -68,8 +68,7 @@ def event_label(
     such ratings ``watch``; this never does.
     """
     c = _col(c)
-    # trunc(r) <= k  <=>  r < k + 1 for finite r.
-    labelled = F.when(c < F.lit(click_max + 1), F.lit(labels[0])).otherwise(F.lit(labels[1]))
+    labelled = F.when(at_most(truncate_to_long(c), click_max), F.lit(labels[0])).otherwise(F.lit(labels[1]))
     if strict:
         return F.when(
             ~is_finite(c),
