@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docflow.llm.page_layouts import labelled_pages
 from docflow.tables import read_table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=(?:\s*"[^"]*"|\s*'[^']*')?+)*+)>|<[!?][^>]*>""", re.S)
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template svg iframe title textarea select math canvas audio video".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -111,6 +111,8 @@ def blocks(html: str) -> list[Block]:
                 parts.append(" ")
             elif name == "a":
                 in_link = not tag[1]
+        elif name in ("svg", "math") and tag[3].endswith("/"):
+            pass
         elif name in HIDDEN:
             # Nothing but its end tag counts in there. Without one, a script or style runs to the end of the page.
             if not tag[1] and (end := _end_of(name).search(html, at)):

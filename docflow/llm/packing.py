@@ -3,8 +3,7 @@
 A document's tokens are cut into the longest pieces first: as many of `longest` tokens
 as fit, then one piece for each bit of what is left. Every piece is a sequence of its
 own, so no sequence crosses documents and none is padded. A trainer draws each batch
-from sequences of one length; write the result partitioned by `length` to have them in
-separate folders.
+from sequences of one length, so sequences of equal length are put into the same buckets.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from docflow.tables import read_table
 LONGEST = 2048
 #: The id that ends each document.
 END_ID = 1
+#: Parts that the sequences of each length are dealt out to, as most tokens are in those of full length.
+BUCKET_PARTS = 64
 
 
 def pieces(sizes: np.ndarray, longest: int = LONGEST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,7 +41,7 @@ def pieces(sizes: np.ndarray, longest: int = LONGEST) -> tuple[np.ndarray, np.nd
 
 def _packer(tokenizer: str, longest: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenIds(tokenizer)
+        encoder = TokenIds(tokenizer, special=True)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, cuts = encoder.encode(part.column("text"))
@@ -71,7 +72,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, longest: int = LONGEST,
 
     Needs doc_id (long) and text; other columns are ignored. `tokenizer` is the path of a
     byte-level BPE file for the `tokenizers` library, readable on every executor. A null
-    text counts as empty and gives one sequence, the end id. Returns per sequence doc_id,
+    text counts as empty and gives one sequence, the end id. The string of a special token in a
+    text becomes that token. Sequences of equal length stand together in each partition. Returns per sequence doc_id,
     start (the document's tokens before it), length, doc_tokens, sequence_id (unique) and
     offset (always 0), with the token ids in `ids`, or only their checksum in `ids_crc32`.
     """
@@ -79,6 +81,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, longest: int = LONGEST,
     packed = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _packer(tokenizer, longest, with_ids), f"doc_id long, start long, length long, doc_tokens long, {last}"
     )
+    bucket = [F.col("length"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(BUCKET_PARTS))]
+    packed = packed.repartition(*bucket).sortWithinPartitions("length", "doc_id", "start")
     return packed.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -42,19 +43,27 @@ def _ranks(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
 
 
+def special_tokens(path: str) -> dict[str, int]:
+    """The tokens that a `tokenizers` JSON file adds to the vocabulary, such as an end of text."""
+    if not path.endswith(".json"):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 @lru_cache(maxsize=4)
 def encoder(path: str):
-    """The tokenizer in a file, as an encoder of plain text: strings of special tokens are text too."""
+    """The tokenizer in a file. To `encode_ordinary`, strings of special tokens are text too."""
     import tiktoken
 
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=_ranks(path), special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=_ranks(path), special_tokens=special_tokens(path))
 
 
 class Stretches(NamedTuple):
     """A text column cut before each white-space run; every tokenizer can encode it from here."""
 
     column: pa.Array
-    #: Whether each row holds white space beyond ASCII; such rows have no stretches.
+    #: Whether each row is encoded as a whole, as for white space beyond ASCII; such rows have no stretches.
     wide: np.ndarray
     #: Row, first byte and end of each stretch.
     rows: np.ndarray
@@ -67,9 +76,10 @@ class Stretches(NamedTuple):
     inverse: np.ndarray
 
 
-def stretches(column: pa.Array) -> Stretches:
+def stretches(column: pa.Array, whole: str = WIDE_SPACE) -> Stretches:
+    """Cut a text column. Rows that match `whole` aren't cut."""
     data, offsets = utf8(column)
-    wide = pc.fill_null(pc.match_substring_regex(column, WIDE_SPACE), False).to_numpy(zero_copy_only=False)
+    wide = pc.fill_null(pc.match_substring_regex(column, whole), False).to_numpy(zero_copy_only=False)
     space = SPACE[data]
     heads = space.copy()
     heads[1:] &= ~space[:-1]
@@ -83,10 +93,16 @@ def stretches(column: pa.Array) -> Stretches:
 
 
 class TokenIds:
-    """Encodes batches of texts; keeps what it has encoded for the batches that follow."""
+    """Encodes batches of texts; keeps what it has encoded for the batches that follow.
+
+    With `special`, the string of a special token in a text becomes that token, as the `tokenizers`
+    library has it; else it is plain text.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
         self.encoder = encoder(path)
+        self.special = set(special_tokens(path)) if special else set()
+        self.whole = "|".join([WIDE_SPACE, *map(re.escape, sorted(self.special))])
         self._forget()
 
     def _forget(self) -> None:
@@ -124,7 +140,7 @@ class TokenIds:
         return self.slots[np.searchsorted(self.keys, distinct)][cut.inverse]
 
     def _wide_rows(self, cut: Stretches) -> dict[int, np.ndarray]:
-        return {int(r): np.array(self.encoder.encode_ordinary(cut.column[int(r)].as_py()), np.uint32) for r in np.flatnonzero(cut.wide)}
+        return {int(r): np.array(self.encoder.encode(cut.column[int(r)].as_py(), allowed_special=self.special, disallowed_special=()), np.uint32) for r in np.flatnonzero(cut.wide)}
 
     def count(self, cut: Stretches) -> np.ndarray:
         """Each row's number of ids. Null: none."""
@@ -136,7 +152,7 @@ class TokenIds:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids end to end, and the offset at which each row's start. Null: none."""
-        cut = stretches(column)
+        cut = stretches(column, self.whole)
         wide, slots = cut.wide, self._slots_of(cut)
         sizes = np.diff(self.ends)[slots]
         whole = self._wide_rows(cut)
