@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -60,16 +61,16 @@ class Vocabularies:
         #: White space before which a text can be cut: no piece joins it to what comes before.
         self.cuts = np.zeros(256, bool)
         self.cuts[[ord(c) for c in " \t\n\v\f\r" if not any(c in p and len(p) > 1 for p in names)]] = True
-        codes: set[int] = set()
+        codes = array("q")
         first, second = self._by_text(self.first), self._by_text(self.second)
         for text, own in first.items():
             for start in range(len(text)):
-                codes.update(a * len(names) + b for b in second.get(text[start:], ()) for a in own)
+                codes.extend(a * len(names) + b for b in second.get(text[start:], ()) for a in own)
         for text, own in second.items():
             for start in range(1, len(text)):
-                codes.update(a * len(names) + b for a in first.get(text[start:], ()) for b in own)
+                codes.extend(a * len(names) + b for a in first.get(text[start:], ()) for b in own)
         #: All pairs in ascending order, packed and as (a, b); links are places in this list.
-        self.codes = np.sort(np.fromiter(codes, np.int64, len(codes)))
+        self.codes = np.unique(np.frombuffer(codes, np.int64))
         self.pairs = np.column_stack(np.divmod(self.codes, len(names)))
         self.first_sizes = np.array([len(t) for t in self.first])
         self.second_sizes = np.array([len(t) for t in self.second])
