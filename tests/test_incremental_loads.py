@@ -65,7 +65,7 @@ def test_failed_publishing_leaves_old_files(spark, tmp_dir, monkeypatch, failing
     frame = lambda n: spark.range(n).coalesce(1)
     files.publish_files([(frame(1), tmp_dir, "a.csv", "csv"), (frame(1), tmp_dir, "b.csv", "csv")])
     before = {n: open(f"{tmp_dir}/{n}").read() for n in ("a.csv", "b.csv")}
-    rename, calls = files._rename, []
+    rename, calls = files.rename_over, []
 
     def flaky(*args):
         calls.append(args)
@@ -73,7 +73,7 @@ def test_failed_publishing_leaves_old_files(spark, tmp_dir, monkeypatch, failing
             raise OSError("made up for the test")
         rename(*args)
 
-    monkeypatch.setattr(files, "_rename", flaky)
+    monkeypatch.setattr(files, "rename_over", flaky)
     with pytest.raises(OSError):
         files.publish_files([(frame(2), tmp_dir, "a.csv", "csv"), (frame(2), tmp_dir, "b.csv", "csv")])
     assert {n: open(f"{tmp_dir}/{n}").read() for n in ("a.csv", "b.csv")} == before
