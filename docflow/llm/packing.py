@@ -24,8 +24,6 @@ from docflow.tables import read_table
 LONGEST = 2048
 #: The id that ends each document.
 END_ID = 1
-#: Parts that the sequences of each length are dealt out to, as most tokens are in those of full length.
-BUCKET_PARTS = 64
 
 
 def pieces(sizes: np.ndarray, longest: int = LONGEST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,8 +79,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, longest: int = LONGEST,
     packed = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _packer(tokenizer, longest, with_ids), f"doc_id long, start long, length long, doc_tokens long, {last}"
     )
-    bucket = [F.col("length"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(BUCKET_PARTS))]
-    packed = packed.repartition(*bucket).sortWithinPartitions("length", "doc_id", "start")
+    # One bucket for each length. Most tokens are in those of full length, so Spark splits large buckets into several partitions.
+    packed = packed.hint("rebalance", "length").sortWithinPartitions("length", "doc_id", "start")
     return packed.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 
