@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docflow.llm.storage import saved
-from docflow.llm.textbytes import LOWER, mixed, rows_of, slices, span_hashes, spans, utf8
+from docflow.llm.textbytes import LOWER, slices, span_hashes, spans, utf8
 from docflow.tables import read_table
 
 TOP = 50
