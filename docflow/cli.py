@@ -27,9 +27,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from docflow.commands import COMMANDS, run_command
-from docflow.plans import airports, catalog, changed_interactions, engagement, graph, models, movie_details, nearest, ratings, recommender, releases, tags
+from docflow.plans import (
+    airports, catalog, changed_interactions, comparison, engagement, graph, history, models, movie_details, nearest, ratings, recommender, releases, tags, training_set,
+)
 
-MODULES = (recommender, releases, changed_interactions, airports, nearest, catalog, movie_details, ratings, tags, engagement, graph, models)
+MODULES = (recommender, releases, changed_interactions, airports, nearest, catalog, movie_details, ratings, tags, engagement, graph, models, history, training_set, comparison)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

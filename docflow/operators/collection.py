@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from docflow.operators.transforms import sized_broadcast
-from docflow.session import hadoop_fs, path_exists, run_dir
+from docflow.session import hadoop_fs, path_exists
 
 LOAD_ID = "load_id"
 ID = "_id"
@@ -222,14 +222,63 @@ def _drop_replaced(spark: SparkSession, path: str, load_id: str) -> None:
         kept = kept.unionByName(own.dropDuplicates([ID]))
     if not touched:
         return
-    staged = run_dir(spark, "kept-documents")
-    kept.write.partitionBy(LOAD_ID).parquet(staged)
-    rest = spark.read.schema(stored.schema).parquet(staged)
+    _replace_loads(spark, path, kept, touched)
+
+
+#: Where a collection keeps the new documents of loads that are being replaced. Readers don't see it.
+REWRITE = "_rewrite"
+
+
+def _replace_loads(spark: SparkSession, path: str, kept: DataFrame, touched: list[str]) -> None:
+    """Give the loads named in ``touched`` the documents in ``kept``, and no others.
+
+    The new documents are stored as a whole before any load is replaced. If the job is lost in
+    between, ``restore_loads`` brings back what is missing.
+    """
+    path = path.rstrip("/")
+    staged, schema = f"{path}/{REWRITE}/loads", read_collection(spark, path).schema
+    kept.write.mode("overwrite").partitionBy(LOAD_ID).parquet(staged)
+    rest = spark.read.schema(schema).parquet(staged)
     rest.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(LOAD_ID).parquet(path)
     left = {r[0] for r in rest.select(LOAD_ID).distinct().collect()}
     for emptied in set(touched) - left:
-        nothing = spark.createDataFrame([], stored.schema).withColumn(LOAD_ID, F.lit(emptied)).drop(LOAD_ID)
-        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{LOAD_ID}={emptied}")
+        nothing = spark.createDataFrame([], schema).drop(LOAD_ID)
+        nothing.write.mode("overwrite").parquet(f"{path}/{LOAD_ID}={emptied}")
+    fs, made = hadoop_fs(spark, f"{path}/{REWRITE}")
+    fs.delete(made, True)
+
+
+def restore_loads(spark: SparkSession, path: str) -> bool:
+    """Bring back loads that an interrupted replacement had removed but not yet put in place.
+
+    Returns whether there was such a replacement. Loads that are in place stay as they are.
+    """
+    path = path.rstrip("/")
+    if not path_exists(spark, f"{path}/{REWRITE}/loads/_SUCCESS"):
+        return False
+    fs, staged = hadoop_fs(spark, f"{path}/{REWRITE}/loads")
+    folders = [status.getPath().getName() for status in fs.listStatus(staged) if status.isDirectory()]
+    for folder in folders:
+        if folder.startswith(f"{LOAD_ID}=") and not path_exists(spark, f"{path}/{folder}"):
+            spark.read.parquet(f"{path}/{REWRITE}/loads/{folder}").write.parquet(f"{path}/{folder}")
+    return True
+
+
+def erase_documents(spark: SparkSession, path: str, field: str, values: DataFrame) -> int:
+    """Erase all documents whose ``field`` is among ``values`` (one column); return their number.
+
+    Only loads that hold such documents are written anew, and nothing of their old files stays.
+    Run it again after an interruption: it finishes the work.
+    """
+    interrupted = restore_loads(spark, path)
+    stored = read_collection(spark, path)
+    named = sized_broadcast(values.toDF(field).distinct())
+    # One row for each load.
+    found = {r[0]: r[1] for r in stored.join(named, field, "left_semi").groupBy(LOAD_ID).count().collect()}
+    if found or interrupted:
+        kept = stored.where(F.col(LOAD_ID).isin(list(found))).join(named, field, "left_anti").select(*stored.columns)
+        _replace_loads(spark, path, kept, list(found))
+    return sum(found.values())
 
 
 def read_load(spark: SparkSession, path: str, load_id: str) -> DataFrame:
