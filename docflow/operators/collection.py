@@ -18,7 +18,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from docflow.operators.transforms import sized_broadcast
 from docflow.session import hadoop_fs, path_exists
@@ -356,26 +356,45 @@ def multiset_difference(source: DataFrame, target: DataFrame, columns: list[str]
 
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
     """True when both frames hold the same rows with the same multiplicities."""
-    return multiset_difference(a, b, a.columns).isEmpty()
+    counts = reconcile(a, b, a.columns)
+    return counts["missing_rows"] == counts["extra_rows"] == 0
+
+
+#: Rows are compared by checksums in so many parts before any of them is shuffled.
+CHECKSUM_PARTS = 4096
+
+
+def _with_hashes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns with a part number and two independent hashes of the whole row."""
+    nested = (ArrayType, MapType, StructType)
+    as_text = lambda c: F.to_json(F.struct(c), {"ignoreNullFields": "false"})
+    values = [as_text(c) if isinstance(df.schema[c].dataType, nested) else F.col(c) for c in columns]
+    # Spark's hashes skip nulls, so where they stand is hashed too.
+    values += [F.col(c).isNull() for c in columns]
+    df = df.select(*columns, F.xxhash64(*values).alias("_h"), F.xxhash64(F.lit("again"), *values).alias("_g"))
+    return df.withColumn("_part", F.pmod("_h", F.lit(CHECKSUM_PARTS)).cast("int"))
 
 
 def reconcile(source: DataFrame, target: DataFrame, columns: list[str]) -> dict[str, int]:
     """Count rows missing from or extra in ``target`` as multisets over ``columns``.
 
     Nulls compare equal. A row twice in the source must be twice in the
-    target.
+    target. Both sides are first reduced to one checksum per part, where they are read. Only rows
+    of parts that differ are shuffled and compared, so equal tables move no rows at all.
     """
-    signed = source.select(*columns, F.lit(1).alias("_s")).unionByName(
-        target.select(*columns, F.lit(-1).alias("_s"))
-    )
-    per_row = signed.groupBy(*columns).agg(
-        F.sum(F.when(F.col("_s") > 0, 1).otherwise(0)).alias("src"),
-        F.sum(F.when(F.col("_s") < 0, 1).otherwise(0)).alias("tgt"),
-    )
-    r = per_row.agg(
-        F.sum("src").alias("source_rows"),
-        F.sum("tgt").alias("target_rows"),
-        F.sum(F.greatest(F.col("src") - F.col("tgt"), F.lit(0))).alias("missing_rows"),
-        F.sum(F.greatest(F.col("tgt") - F.col("src"), F.lit(0))).alias("extra_rows"),
-    ).first()
-    return {k: int(r[k] or 0) for k in ("source_rows", "target_rows", "missing_rows", "extra_rows")}
+    sides = [_with_hashes(side, columns).withColumn("_s", F.lit(sign)) for side, sign in ((source, 1), (target, -1))]
+    signed = sides[0].unionByName(sides[1])
+    # Sums of 31 bits can't overflow below four billion rows a part.
+    piece = lambda h, down: F.sum(F.col("_s") * F.shiftrightunsigned(h, down).bitwiseAND(F.lit(0x7FFFFFFF)))
+    sums = [piece("_h", 32), piece("_g", 0), piece("_g", 32)]
+    parts = signed.groupBy("_part").agg(
+        F.count(F.when(F.col("_s") > 0, 1)).alias("src"), F.count(F.when(F.col("_s") < 0, 1)).alias("tgt"), *[c.alias(f"c{i}") for i, c in enumerate(sums)]
+    ).collect()
+    found = {"source_rows": sum(p["src"] for p in parts), "target_rows": sum(p["tgt"] for p in parts), "missing_rows": 0, "extra_rows": 0}
+    unequal = [p["_part"] for p in parts if p["src"] != p["tgt"] or p["c0"] or p["c1"] or p["c2"]]
+    if unequal:
+        left, right = (side.where(F.col("_part").isin(unequal)) for side in sides)
+        delta = F.col("delta")
+        r = multiset_difference(left, right, columns).agg(F.sum(F.greatest(delta, F.lit(0))), F.sum(F.greatest(-delta, F.lit(0)))).first()
+        found |= {"missing_rows": int(r[0] or 0), "extra_rows": int(r[1] or 0)}
+    return found

@@ -232,12 +232,12 @@ def rating_reasons(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> D
 
 def split_valid_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame, clean: str, quarantine: str) -> DataFrame:
     """Write valid rows to ``clean`` and failing rows with their reason to ``quarantine``."""
-    checked = rating_reasons(ratings, movies, users)
-    checked.write.partitionBy("reason").mode("errorifexists").parquet(quarantine + "/_all")
-    stored = ratings.sparkSession.read.parquet(quarantine + "/_all")
-    stored.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean)
-    stored.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine + "/rows")
-    return stored.select("_id", "reason")
+    spark, checked = ratings.sparkSession, rating_reasons(ratings, movies, users)
+    failed = F.col("reason").isNotNull()
+    checked.where(~failed).drop("reason").write.mode("errorifexists").parquet(clean)
+    checked.where(failed).write.mode("errorifexists").parquet(quarantine)
+    valid = spark.read.parquet(clean).select("_id", F.lit(None).cast("string").alias("reason"))
+    return valid.unionByName(spark.read.parquet(quarantine).select("_id", "reason"))
 
 
 def orphan_report(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:

@@ -85,6 +85,18 @@ def test_reconcile_counts_multisets(spark):
     assert coll.same_multiset(src, src) and not coll.same_multiset(src, tgt)
 
 
+def test_reconcile_sees_where_nulls_and_nested_values_stand(spark):
+    schema = "a STRING, b STRING, c STRUCT<x: INT, y: INT>, d DOUBLE"
+    rows = [(None, "v", (None, 1), 0.0), ("v", None, (1, None), float("nan")), ("v", "v", None, None)]
+    source = spark.createDataFrame(rows, schema)
+    assert coll.same_multiset(source, spark.createDataFrame(rows[::-1], schema))
+    assert coll.same_multiset(source, spark.createDataFrame([(None, "v", (None, 1), -0.0), *rows[1:]], schema))
+    moved = spark.createDataFrame([("v", None, (None, 1), 0.0), (None, "v", (1, None), float("nan")), ("v", "v", None, None)], schema)
+    assert coll.reconcile(source, moved, source.columns) == {"source_rows": 3, "target_rows": 3, "missing_rows": 2, "extra_rows": 2}
+    assert coll.reconcile(source, source.unionAll(source), source.columns)["extra_rows"] == 3
+    assert coll.reconcile(source.limit(0), source.limit(0), source.columns)["source_rows"] == 0
+
+
 def test_keyed_reload_fails_as_insert_and_is_idempotent_as_upsert(spark, tmp_dir):
     path = f"{tmp_dir}/db/k"
     coll.bulk_insert(_docs(spark, [("1", "a", "x"), ("2", "b", "y")]), path)

@@ -6,10 +6,12 @@ from statistics import median_high, median_low
 
 import duckdb
 import numpy as np
+from pyspark.sql import functions as F
 
 from docflow.functions.ratings import at_most, event_label, truncate_to_long
 from docflow.plans import models, ratings
 from docflow.plans.models import top_unseen
+from docflow.tables import RATINGS, TAGS, USERS, read_table
 
 
 def test_lists_do_not_depend_on_the_block_size(spark):
@@ -38,7 +40,7 @@ def test_ratings_are_truncated_before_they_are_compared(spark):
 
 
 def test_tier_model_reports_its_accuracy(spark, small_dir):
-    metrics = {r.metric: r.value for r in models.subscription_tier_model_job(spark, small_dir).collect()}
+    metrics = {r.metric: r.value for r in models.tier_accuracy(models.subscription_tier_model_job(spark, small_dir)).collect()}
     assert metrics["train_users"] > metrics["test_users"] > 0 and 0 <= metrics["accuracy"] <= 1
     assert metrics["accuracy"] >= metrics["majority_baseline"] - 0.3
 
@@ -57,3 +59,12 @@ def test_sketches_stay_near_the_exact_values(spark, small_dir):
     ).fetchall()
     estimates = ratings.approx_daily_active_users_job(spark, small_dir).collect()
     assert len(estimates) == len(days) and abs(sum(r[1] for r in estimates) - sum(n for _, n in days)) <= 0.03 * sum(n for _, n in days)
+
+
+def test_every_user_gets_a_tier(spark, odd_dir):
+    users = read_table(spark, odd_dir, USERS)
+    predicted = models.subscription_tier_model_job(spark, odd_dir)
+    assert predicted.count() == users.count() and predicted.where("predicted_tier is null").isEmpty()
+    none = users.withColumn("SUBSCRIPTION_MODEL", F.lit("Trial"))
+    unknown = models.predicted_tiers(none, read_table(spark, odd_dir, RATINGS), read_table(spark, odd_dir, TAGS))
+    assert unknown.where("predicted_tier is not null").isEmpty() and unknown.count() == users.count()
