@@ -9,15 +9,18 @@ Arrow batches for code that cannot be expressed with built-in functions.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Dimension tables at or below this many rows are broadcast to the join.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# ... if they also take at most this much memory on each executor.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def rename_fields(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -63,16 +66,28 @@ def select_fields(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(n) for n in names])
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
+def _row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row takes: the length of its texts and nested values, and 16 bytes a field."""
+    sizes = [F.lit(16 * len(df.columns)).cast("long")]
+    for field in df.schema.fields:
+        value = df[f"`{field.name.replace('`', '``')}`"]
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(value), F.lit(0)).cast("long"))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(F.struct(value))), F.lit(0)).cast("long"))
+    return reduce(lambda x, y: x + y, sizes)
 
-    Above the bound the frame is returned unmarked, so Spark plans a
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its rows and their size.
+
+    Above either bound the frame is returned unmarked, so Spark plans a
     shuffle (sort-merge) join and adaptive execution splits skewed keys.
     """
     if max_rows <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    n, size = df.select(_row_bytes(df).alias("size")).limit(max_rows + 1).agg(F.count("*"), F.sum("size")).first()
+    return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df
 
 
 def join_left(

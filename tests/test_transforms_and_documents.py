@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docflow.functions.ratings import event_label
 from docflow.functions.text import normalize_tag_text
 from docflow.operators.documents import discover_schema, infer_schema, path_text, relationalize, rows_to_documents
-from docflow.operators.transforms import apply_mapping, join_left, map_records, one_per_key, rename_columns, rename_fields
+from docflow.operators.transforms import apply_mapping, join_left, map_records, one_per_key, rename_columns, rename_fields, sized_broadcast
 from docflow.plans.ratings import label_event_record
 from docflow.plans.tags import _misra_gries
 
@@ -205,3 +205,15 @@ def test_rows_to_documents(spark):
     docs = {r["_id"]: json.loads(r.doc) for r in rows_to_documents(rows).collect()}
     assert docs == {"1": {"n": 7, "text": 'a "quoted" é'}, "2": {"list": [1.5], "text": ""}}
     assert rows_to_documents(rows.limit(0)).count() == 0
+
+
+def test_broadcast_depends_on_rows_and_bytes(spark):
+    def broadcasts(table, **bounds):
+        marked = sized_broadcast(table, **bounds)
+        return "broadcast" in marked._jdf.queryExecution().analyzed().toString()
+
+    # A few long texts weigh more than many numbers.
+    texts = spark.range(20).select("id", F.repeat(F.lit("é"), 1000).alias("text"), F.array(F.lit("x" * 500)).alias("list"))
+    assert broadcasts(texts) and broadcasts(texts, max_bytes=60_000)
+    assert not broadcasts(texts, max_bytes=49_000) and not broadcasts(texts, max_rows=19)
+    assert broadcasts(spark.range(1000), max_bytes=49_000) and broadcasts(texts.limit(0), max_bytes=0)
