@@ -34,13 +34,14 @@ SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW_WORDS = 50, 50, 3
 
 #: Per rule a measure of the counts below and its cutoffs, most lenient first; larger values are rejected.
+#: Spark may work out a measure that several strata share before it looks at the conditions, so for empty texts too.
 RULES = {
-    "symbols": ("n_symbols / n_words", (3.0, 2.0, 1.5, 1.0, 0.8, 0.6, 0.4, 0.3, 0.2, 0.1)),
-    "repeated_lines": ("n_dup_lines / n_lines", (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1)),
-    "repeated_words": ("n_repeat_words / n_words", (0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1)),
-    "capitals": ("n_capitals / word_chars", (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2)),
-    "exclamations": ("n_exclamations / n_words", (2.0, 1.5, 1.0, 0.8, 0.6, 0.4, 0.3, 0.2, 0.1)),
-    "long_words": ("word_chars / n_words", (40.0, 30.0, 20.0, 16.0, 14.0, 12.0, 11.0, 10.0)),
+    "symbols": ("try_divide(n_symbols, n_words)", (3.0, 2.0, 1.5, 1.0, 0.8, 0.6, 0.4, 0.3, 0.2, 0.1)),
+    "repeated_lines": ("try_divide(n_dup_lines, n_lines)", (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1)),
+    "repeated_words": ("try_divide(n_repeat_words, n_words)", (0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1)),
+    "capitals": ("try_divide(n_capitals, word_chars)", (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2)),
+    "exclamations": ("try_divide(n_exclamations, n_words)", (2.0, 1.5, 1.0, 0.8, 0.6, 0.4, 0.3, 0.2, 0.1)),
+    "long_words": ("try_divide(word_chars, n_words)", (40.0, 30.0, 20.0, 16.0, 14.0, 12.0, 11.0, 10.0)),
 }
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_exclamations")
 

@@ -53,6 +53,13 @@ def test_near_duplicates_in_a_crowd(spark):
     assert [r.doc_id for r in found.where("not kept").collect()] == [1]
 
 
+def test_empty_texts_pass_through_rules_that_languages_share(spark):
+    rows = [(1, "en", *[0] * 8), (2, "de", 100, 500, 30, 0, 0, 3, 2, 0), (3, "en", 100, 500, 1, 0, 0, 3, 2, 0)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, " + ", ".join(f"{c} long" for c in quality.COUNTS)).repartition(2)
+    found = quality.passed(measured, {"en": {"symbols": 0.1}, "de": {"symbols": 0.2}})
+    assert {r.doc_id: (r.base_failed, r.kept) for r in found.collect()} == {1: (True, False), 2: (False, False), 3: (False, True)}
+
+
 @needs_tokenizers
 def test_packing_keeps_every_token(documents, empty):
     from tokenizers import Tokenizer
