@@ -81,6 +81,19 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_pagerank_works_each_pair_out_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    pairs = spark.createDataFrame([(1, 2, 3), (2, 3, 1), (1, 3, 5)], "movie_a BIGINT, movie_b BIGINT, users BIGINT")
+    assert pagerank(pairs.mapInArrow(counted, pairs.schema), damping=0.1).count() == 3
+    assert worked_out.value == 3
+
+
 def test_components_label_by_smallest_movie(spark):
     edges = [(1, 10), (1, 11), (2, 11), (3, 20), (4, 20), (4, 21), (5, 30)]
     df = spark.createDataFrame([(f"r{i}", u, m, None, None) for i, (u, m) in enumerate(edges)], RATINGS)
