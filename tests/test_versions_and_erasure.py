@@ -59,6 +59,12 @@ def test_later_rows_change_no_training_row(spark, small_dir):
     assert rows_multiset(now.collect()) == rows_multiset(later.select(*now.columns).collect())
 
 
+def test_large_keys_cut_into_periods_give_the_same_training_rows(spark, small_dir):
+    tables = [read_table(spark, small_dir, t) for t in (RATINGS, MOVIES, TAGS)]
+    whole, cut = training_set(*tables), training_set(*tables, period=90 * 86400, most=20)
+    assert rows_multiset(whole.collect()) == rows_multiset(cut.collect())
+
+
 def _stored(spark, folder):
     """A collection of three loads and a published file; accounts 1 and 2 will be closed."""
     docs = "_id string, userId long, text string"
