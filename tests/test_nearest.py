@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pandas as pd
+
 from docflow.plans import nearest
 from docflow.plans.nearest import nearest_large_airport
 
@@ -36,3 +39,13 @@ def test_nearest_equals_a_full_search(spark, monkeypatch):
     assert found["A0000", *rows[0][3][1]] == ("A0000", 0.0)
     none = nearest_large_airport(airports.where("type = 'heliport'")).collect()
     assert none and all(r.large_ident is None and r.distance_km is None for r in none)
+
+
+def test_work_units_are_full(monkeypatch):
+    monkeypatch.setattr(nearest, "UNIT", 100)
+    rng = np.random.default_rng(3)
+    fields = pd.DataFrame({"ident": [f"F{i}" for i in range(3000)], "longitude": rng.uniform(-180, 180, 3000), "latitude": rng.uniform(-80, 80, 3000)})
+    centres = nearest.on_sphere(np.arange(-180.0, 180.0, 18), np.zeros(20))
+    units = pd.concat(nearest._candidates(np.arange(20), centres, np.full(20, 0.1))(iter([fields])))
+    part_full = units[units["ident"].str.len() < 100]
+    assert units["ident"].str.len().max() == 100 and part_full["block"].is_unique
