@@ -24,6 +24,8 @@ from docflow.tables import MOVIES, RATING_CHANGES, RATINGS, SCHEMAS, TAGS, USERS
 RATING_FIELDS = ["_id", "userId", "movieId", "rating", "timestamp"]
 CONTENT = ["userId", "movieId", "rating", "timestamp"]
 SESSION_GAP_SECONDS = 1800
+#: Events of an account that one task may sort.
+MOST_EVENTS = 1_000_000
 
 # ---------------------------------------------------------------- export/insert
 
@@ -338,16 +340,39 @@ def monthly_interactions(ratings: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- sessions
 
 
-def sessionize(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS, bucket_seconds: int = 86400) -> DataFrame:
+def _per_session(events: DataFrame) -> DataFrame:
+    return events.groupBy("userId", "session_start").agg(
+        F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("movieId").alias("movies"),
+    )
+
+
+def sessionize(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS, bucket_seconds: int = 86400, most_events: int = MOST_EVENTS) -> DataFrame:
     """Sessions of each user's rating activity split by more than ``gap`` seconds.
 
-    Windows run per (user, time bucket), not per user, so a very active
-    account never becomes one task: a small per-(user, bucket) table carries
-    each bucket's last event time and last session start across bucket
-    boundaries. ``bucket_seconds`` (a day by default) can be made smaller for
-    accounts that are very active within one day; the result is the same.
+    Events are shuffled once, by user. Only accounts with more than ``most_events``
+    are cut into time buckets of ``bucket_seconds``, so that none of them becomes
+    one task; the result is the same.
+    """
+    ev = ratings.where(F.col("timestamp").isNotNull() & F.col("userId").isNotNull()).select("userId", "movieId", "timestamp")
+    # At most one row for so many events.
+    busy = [r[0] for r in ev.groupBy("userId").count().where(F.col("count") > most_events).select("userId").collect()]
+    by_time = Window.partitionBy("userId").orderBy("timestamp")
+    previous = F.lag("timestamp").over(by_time)
+    start = F.when(previous.isNull() | (F.col("timestamp") - previous > gap), F.col("timestamp"))
+    upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    usual = ev.where(~F.col("userId").isin(busy)) if busy else ev
+    sessions = _per_session(usual.withColumn("start", start).withColumn("session_start", F.max("start").over(upto)))
+    return sessions.unionByName(_bucketed_sessions(ev.where(F.col("userId").isin(busy)), gap, bucket_seconds)) if busy else sessions
+
+
+def _bucketed_sessions(ev: DataFrame, gap: int, bucket_seconds: int) -> DataFrame:
+    """Sessions of very active accounts.
+
+    Windows run per (user, time bucket): a small per-(user, bucket) table carries
+    each bucket's last event time and last session start across bucket boundaries.
     """
-    ev = ratings.where(F.col("timestamp").isNotNull()).select("userId", "movieId", "timestamp")
     times = ev.groupBy("userId", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
     times = times.withColumn("day", F.floor(F.col("timestamp") / F.lit(bucket_seconds)))
     days = times.groupBy("userId", "day").agg(F.max("timestamp").alias("day_last"))
@@ -365,12 +390,7 @@ def sessionize(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS, bucket_second
     day_starts = day_starts.withColumn("carry", F.last("ds", ignorenulls=True).over(carried))
     t = t.join(day_starts.select("userId", "day", "carry"), ["userId", "day"])
     t = t.select("userId", "timestamp", F.coalesce("start_in_day", "carry").alias("session_start"))
-    sessions = ev.join(t, ["userId", "timestamp"])
-    return sessions.groupBy("userId", "session_start").agg(
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("movieId").alias("movies"),
-    )
+    return _per_session(ev.join(t, ["userId", "timestamp"]))
 
 
 # ------------------------------------------------------------ partitioned export

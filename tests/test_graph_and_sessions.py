@@ -135,8 +135,14 @@ def test_sessions_match_brute_force(spark):
             count += 1
             prev = t
     for bucket in (86400, 3600, 600):
-        got = {tuple(r) for r in sessionize(df, bucket_seconds=bucket).collect()}
-        assert got == expected
+        for most in (0, 60, 10**6):
+            got = {tuple(r) for r in sessionize(df, bucket_seconds=bucket, most_events=most).collect()}
+            assert got == expected
+
+
+def test_sessions_shuffle_events_once(spark):
+    df = spark.createDataFrame([("a", 1, 2, 3.0, 100), ("b", 1, 3, 3.0, 200)], RATINGS)
+    assert sessionize(df)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
 def test_popularity_recommendations_match_brute_force(spark):
