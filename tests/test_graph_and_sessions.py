@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 
+from docflow.plans import graph
 from docflow.plans.engagement import popularity_recommendations
 from docflow.plans.graph import connected_components, cooccurrence_pairs, pagerank
 from docflow.plans.ratings import sessionize
@@ -145,6 +147,17 @@ def test_sessions_shuffle_events_once(spark):
     assert sessionize(df)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_pairs_of_many_blocks_share_tasks(spark, monkeypatch):
+    rows = _random_ratings(seed=8, users=30, movies=40, heavy=35)
+    ratings = spark.createDataFrame(rows, RATINGS)
+    expected = {tuple(r) for r in graph.cooccurrence_pairs(ratings, 2).collect()}
+    monkeypatch.setattr(graph, "MOST_TASKS", 3)
+    for block, entries in ((4, 20_000_000), (4, 50), (40, 20)):
+        found = graph.cooccurrence_pairs(ratings, 2, block, entries)
+        tasks = re.findall(r"RepartitionByExpression .*, (\d+)\n", found._jdf.queryExecution().optimizedPlan().toString())
+        assert "3" in tasks and expected and {tuple(r) for r in found.collect()} == expected
+
+
 def test_popularity_recommendations_match_brute_force(spark):
     rows = _random_ratings(seed=5, users=8, movies=15, heavy=14)
     ratings = spark.createDataFrame(rows, RATINGS)
