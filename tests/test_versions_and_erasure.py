@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sqlcheck import assert_matches_sql, rows_multiset
 
 from docflow.operators import collection as coll
-from docflow.plans import history
+from docflow.plans import comparison, history
 from docflow.plans.comparison import POPULARITY_HITS_SQL, compare_recommenders, compare_recommenders_job
 from docflow.plans.erasure import erase_accounts
 from docflow.plans.ratings import RATING_FIELDS, merge_rating_changes
@@ -117,3 +117,18 @@ def test_comparison_without_held_out_ratings(spark):
     assert sorted((r["recommender"], r["pairs"], r["hits"], r["hit_rate"], r["movies"]) for r in compare_recommenders(one).collect()) == [
         ("model", 0, 0, None, 0), ("popularity", 0, 0, None, 0), ("similarity", 0, 0, None, 0),
     ]
+
+
+def test_similar_movies_are_found_once_for_all_users(spark, monkeypatch):
+    found = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            found.add(len(batch))
+            yield batch
+
+    schema = "movieId long, similar_movieId long, similarity double"
+    monkeypatch.setattr(comparison, "similar_movies", lambda ratings: spark.createDataFrame([(1, 2, 0.5)], schema).mapInPandas(counted, schema))
+    ratings = spark.createDataFrame([(7, 1, 4.0)], "userId long, movieId long, rating double")
+    assert [tuple(r) for r in comparison.similarity_recommendations(ratings.select("userId"), ratings).collect()] == [(7, 1, 2, 0.5)]
+    assert found.value == 1
