@@ -105,3 +105,15 @@ def test_keyed_reload_fails_as_insert_and_is_idempotent_as_upsert(spark, tmp_dir
         coll.bulk_insert(exported, path)
     merged = coll.upsert(exported, exported, key="_id")
     assert merged.count() == 2 and coll.same_multiset(merged, exported)
+
+
+def test_a_task_compares_a_bounded_number_of_ids(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(coll, "TASK_IDS", 100)
+    docs = spark.range(1000).select(F.col("id").cast("string").alias("_id"), "id")
+    tasks = coll.dealt_by_id(docs).withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    assert len(tasks) > 5 and max(r["count"] for r in tasks) < 200
+    coll.bulk_insert(docs, f"{tmp_dir}/db/many")
+    with pytest.raises(ValueError, match="already stores"):
+        coll.bulk_insert(docs.where("id = 500"), f"{tmp_dir}/db/many")
+    with pytest.raises(ValueError, match="more than once"):
+        coll.bulk_insert(docs.union(docs.where("id = 500")), f"{tmp_dir}/db/other")
