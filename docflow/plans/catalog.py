@@ -158,7 +158,8 @@ def load_report(spark: SparkSession, sources: dict[str, DataFrame], collections:
     rows = []
     for name, src in sources.items():
         loaded = coll.read_collection(spark, collections[name])
-        counts = loaded.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(coll.ID).alias("ids")).first()
+        ids = coll.dealt_by_id(loaded.select(coll.ID)).groupBy(coll.ID).count()
+        counts = ids.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count(coll.ID).alias("ids")).first()
         text_cols = [
             f.name for f in loaded.schema.fields
             if f.name in src.columns and f.dataType.simpleString() == "string" and f.name != coll.ID

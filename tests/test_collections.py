@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docflow.operators import collection as coll
+from docflow.plans.catalog import load_report
 from docflow.plans.ratings import merge_rating_changes
 
 AIRPORT = "ident STRING, type STRING, name STRING"
@@ -117,3 +118,12 @@ def test_a_task_compares_a_bounded_number_of_ids(spark, tmp_dir, monkeypatch):
         coll.bulk_insert(docs.where("id = 500"), f"{tmp_dir}/db/many")
     with pytest.raises(ValueError, match="more than once"):
         coll.bulk_insert(docs.union(docs.where("id = 500")), f"{tmp_dir}/db/other")
+
+
+def test_load_report_deals_documents_out_by_id(spark, tmp_dir, monkeypatch):
+    dealt, deal = [], coll.dealt_by_id
+    monkeypatch.setattr(coll, "dealt_by_id", lambda documents: dealt.append(documents.columns) or deal(documents))
+    source = _docs(spark, [("1", "a", "x"), ("1", "a", "x"), ("2", "b", None)])
+    coll.append_documents(source, f"{tmp_dir}/db/fields")
+    report = load_report(spark, {"fields": source}, {"fields": f"{tmp_dir}/db/fields"})
+    assert [tuple(r) for r in report.collect()] == [("fields", 3, 3, True)] and dealt == [["_id"]]
