@@ -30,6 +30,19 @@ def test_lists_do_not_depend_on_the_block_size(spark):
     assert top_unseen(tables[0], tables[1].limit(0)).count() == 0
 
 
+def test_best_scores_are_found_among_many_items(spark):
+    rng = np.random.default_rng(2)
+    # Whole numbers give exact scores, with many ties.
+    items = [(i, rng.integers(-2, 3, 3).astype(float).tolist()) for i in range(1003)]
+    users = [(u, rng.integers(-2, 3, 3).astype(float).tolist(), rng.choice(1003, seen, replace=False).tolist()) for u, seen in enumerate((0, 5, 500, 990, 998, 1003))]
+    expected = []
+    for user, own, seen in users:
+        scored = sorted((-float(np.dot(own, factors)), i) for i, factors in items if i not in seen)[:10]
+        expected += [(user, rank, i, -score) for rank, (score, i) in enumerate(scored, 1)]
+    tables = [spark.createDataFrame(users, "userId BIGINT, features ARRAY<FLOAT>, seen ARRAY<BIGINT>"), spark.createDataFrame(items, "id BIGINT, features ARRAY<FLOAT>")]
+    assert sorted(tuple(r) for r in top_unseen(*tables).collect()) == expected
+
+
 def test_ratings_are_truncated_before_they_are_compared(spark):
     values = [2.999, 3.0, -0.5, -2.5, 1e300, float("nan"), float("inf"), None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i INT, r DOUBLE").orderBy("i")
