@@ -107,6 +107,16 @@ def test_components_label_by_smallest_movie(spark):
     }
 
 
+def test_components_are_searched_among_few_links(spark, monkeypatch):
+    searched, search = [], graph.components.connected_components
+    monkeypatch.setattr(graph.components, "connected_components", lambda links, *ends: searched.append(links.count()) or search(links, *ends))
+    rows = [(None, user, 10 * (user % 2) + movie, 3.0, 0) for user in range(40) for movie in range(5)] + [(None, None, 30, 3.0, 0), (None, None, 31, 3.0, 0)]
+    got = {(r.node_kind, r.node_id): r.component for r in connected_components(spark.createDataFrame(rows, RATINGS)).collect()}
+    movies = {("movie", first + movie): first for first in (0, 10) for movie in range(5)} | {("movie", 30): 30, ("movie", 31): 30}
+    assert got == movies | {("user", user): 10 * (user % 2) for user in range(40)} | {("user", None): 30}
+    assert searched == [12]
+
+
 def test_sessions_match_brute_force(spark):
     rnd = random.Random(3)
     rows = []
